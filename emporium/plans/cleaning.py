@@ -64,7 +64,7 @@ def bronze_lineage(spark: SparkSession, folder: str, run_time: str | None = None
     return landed.select(*RAW_COLUMNS["purchases"], "_source_file", "_ingestion_time_utc")
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL-----------------------------------------------------------------
 
 _TS = ", ".join(f"{q.ts(c)} AS {c}" for c in silver.ORDER_TIMESTAMPS)
 COERCE_TIMESTAMPS_SQL = f"SELECT order_id, customer_id, order_status, {_TS} FROM purchases"

@@ -242,7 +242,7 @@ def agg_customer_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL-----------------------------------------------------------------
 
 SALES_TOTALS_SQL = """
   CAST(count(DISTINCT i.order_id) AS BIGINT) AS total_orders,

@@ -226,7 +226,7 @@ def kpi_estimated_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("avg_gap_days", F.col("avg_estimated_days") - F.col("avg_delivery_days"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL-----------------------------------------------------------------
 
 _ORDERS = f"({silver.SILVER_ORDERS_FROM})"
 _ITEMS = f"({star.FACT_ORDER_ITEMS_SQL})"

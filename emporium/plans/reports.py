@@ -380,7 +380,7 @@ def period_lowest_rated_categories(
     )
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL-----------------------------------------------------------------
 
 MONTHLY_SALES_SQL = f"SELECT * FROM ({marts.AGG_SALES_BY_MONTH_SQL}) ORDER BY year_month"
 

@@ -272,7 +272,7 @@ def silver_category_translation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, raw tables as views) ------------------------------------
+# --- cross-check SQL (DuckDB, raw tables as views) ------------------------------------
 
 SILVER_ORDERS_FROM = f"""
 SELECT order_id, customer_id, {q.lower('order_status')} AS order_status,

@@ -1,6 +1,6 @@
-"""DuckDB spellings of the cleaning rules, for reference SQL kept beside each query.
+"""DuckDB spellings of the cleaning rules, for the cross-check SQL kept beside each query.
 
-The reference SQL states what a query returns over the raw tables registered
+The cross-check SQL states what a query returns over the raw tables registered
 as views under their own names; tests run it in DuckDB and compare with the
 Spark result. These helpers spell the shared cleaning rules once.
 """

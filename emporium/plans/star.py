@@ -218,7 +218,7 @@ def fact_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return fact_delivery_from(gold_orders(spark, folder))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL-----------------------------------------------------------------
 
 DIM_CUSTOMERS_SQL = silver.SILVER_CUSTOMERS_FROM
 
