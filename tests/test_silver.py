@@ -20,10 +20,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_silver_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
+def test_silver_matches_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
     assert_same(query(spark, odd), duck_odd, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_silver_matches_reference_sql(spark, sf001, duck_sf001, query, sql):
+def test_silver_matches_sql(spark, sf001, duck_sf001, query, sql):
     assert_same(query(spark, sf001), duck_sf001, sql)
