@@ -1,46 +1,51 @@
-"""Deduplication that keeps table order semantics on a cluster.
-
-Both operators are aggregations, so Spark combines duplicates inside each map
-task before the shuffle: a key (or a run of identical rows) holding a large
-share of the table sends at most one row per task across the network.
+"""Deduplication that keeps table-order semantics on a cluster.
+
+"First row of a key" is the row with the smallest table-order position. It
+is found with ``row_number() = 1`` over the key ordered by position; Spark
+plans this with a partial group limit before the shuffle, so every map task
+sends at most one row per key: a key holding a third of the table moves one
+row per task, not a third of the table to one task. Unlike an aggregate over
+a struct of all columns, the window lets Catalyst prune every column the
+query does not read, down to the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.sources.tables import ORDER_COLUMNS, data_columns
 
+_RANK = "_first_rank"
+
+
+def _first_in_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in ORDER_COLUMNS])
+    return df.withColumn(_RANK, F.row_number().over(order)).where(F.col(_RANK) == 1).drop(_RANK)
+
 
 def drop_identical_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per distinct combination of ``columns`` (default: all data columns).
 
-    Nulls compare equal to nulls; text compares exactly. When position columns
-    are present the earliest copy's position is kept, so later key-based steps
-    still see table order.
+    Nulls compare equal to nulls; text compares exactly. Without position
+    columns this is a plain distinct (partial aggregation before the
+    shuffle); with them the earliest copy is kept, with its position.
     """
     keys = list(columns) if columns is not None else data_columns(df)
     if not all(c in df.columns for c in ORDER_COLUMNS):
         return df.dropDuplicates(keys)
-    others = [c for c in df.columns if c not in keys and c not in ORDER_COLUMNS]
-    first = F.min(F.struct(*ORDER_COLUMNS, *others)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in (*ORDER_COLUMNS, *others)]
-    ).select(*df.columns)
+    return _first_in_order(df, keys)
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep, for each key, its first row in table order.
 
-    Null keys count as one key. Requires the position columns; the result keeps
-    them so later steps can still order rows.
+    Null keys count as one key. Requires the position columns, which the
+    result keeps so later steps can still order rows.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c not in ORDER_COLUMNS]
-    first = F.min(F.struct(*ORDER_COLUMNS, *rest)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in (*ORDER_COLUMNS, *rest)]
-    ).select(*df.columns)
+    missing = [c for c in ORDER_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"table order columns missing: {missing}")
+    return _first_in_order(df, list(keys))

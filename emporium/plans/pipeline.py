@@ -12,6 +12,7 @@ import datetime as dt
 import json
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from emporium import __version__
 from emporium.plans import layers, quality
 from emporium.session import new_run_folder
 from emporium.sources.bronze import bronze_table, run_time_text
-from emporium.sources.publish import publish_jdbc, register_catalog_tables
+from emporium.sources.publish import publish_jdbc, register_stored_tables
 from emporium.sources.storage import read_table, write_table
 from emporium.sources.tables import BRONZE_NAMES, RAW_COLUMNS
 
@@ -29,6 +30,10 @@ COUNT_SCHEMA = "table_name string, row_count bigint"
 LAYER_COUNT_SCHEMA = "layer string, table_name string, row_count bigint"
 
 TableWritten = Callable[[str, str, int], None]
+# Tables of one layer are independent, so their write jobs are submitted
+# together and Spark schedules their tasks side by side; small tables then
+# no longer leave most executor slots idle while they run one by one.
+CONCURRENT_WRITES = 4
 
 
 @dataclass
@@ -84,19 +89,24 @@ def ingest_bronze(
 
     A missing source fails the read before anything of that table is written.
     """
-    counts = {}
-    for raw_name, bronze_name in BRONZE_NAMES.items():
-        df = bronze_table(spark, landing, raw_name, run_time, fmt)
-        counts[bronze_name] = write_table(df, lake.bronze, bronze_name)
-        on_written("bronze", bronze_name, counts[bronze_name])
-    return counts
+    plans = {
+        bronze_name: bronze_table(spark, landing, raw_name, run_time, fmt)
+        for raw_name, bronze_name in BRONZE_NAMES.items()
+    }
+    return _write_all(plans, lake.bronze, "bronze", on_written)
 
 
 def _write_all(plans: dict[str, DataFrame], root: str, layer: str, on_written: TableWritten) -> dict[str, int]:
-    counts = {}
-    for name, df in plans.items():
-        counts[name] = write_table(df, root, name)
-        on_written(layer, name, counts[name])
+    """Write every plan of a layer; return rows written per table, in plan order.
+
+    The first failure propagates once the writes already running have ended.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(write_table, df, root, name) for name, df in plans.items()}
+        counts = {}
+        for name, future in futures.items():
+            counts[name] = future.result()
+            on_written(layer, name, counts[name])
     return counts
 
 
@@ -213,7 +223,7 @@ def run_full_refresh(
         stage = "publish"
         gold = {n: read_table(spark, lake.gold, n) for n in layers.GOLD_TABLES}
         if database:
-            register_catalog_tables(spark, gold, database, os.path.join(lake.root, f"{database}.db"))
+            register_stored_tables(spark, gold_locations(lake), database)
             result.published.update({n: result.counts["gold"][n] for n in gold})
         if jdbc:
             options = dict(jdbc)
@@ -233,6 +243,10 @@ def run_full_refresh(
     return result
 
 
+def gold_locations(lake: Lake) -> dict[str, str]:
+    return {n: os.path.join(lake.gold, n) for n in layers.GOLD_TABLES}
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataFrame:
     rows = [(layer, t, n) for layer, tables in counts.items() for t, n in tables.items()]
     return spark.createDataFrame(rows, LAYER_COUNT_SCHEMA)
@@ -311,8 +325,7 @@ def serving_tables(spark: SparkSession, folder: str, database: str = "marketplac
     ingest_bronze(spark, folder, lake, run_time_text())
     build_silver(spark, lake)
     build_gold(spark, lake)
-    gold = {n: read_table(spark, lake.gold, n) for n in layers.GOLD_TABLES}
-    return register_catalog_tables(spark, gold, database, os.path.join(lake.root, f"{database}.db"))
+    return register_stored_tables(spark, gold_locations(lake), database)
 
 
 def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -18,8 +18,26 @@ def register_catalog_tables(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, df in tables.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    return listed_tables(spark, database, list(tables))
+
+
+def register_stored_tables(spark: SparkSession, locations: dict[str, str], database: str) -> DataFrame:
+    """Register stored Parquet tables under ``database`` without copying them.
+
+    Each name is replaced by a table over its folder, so serving a layer costs
+    catalog entries only; the next run that rewrites a folder is visible after
+    the table is registered again (or refreshed).
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, path in locations.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    return listed_tables(spark, database, list(locations))
+
+
+def listed_tables(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """(table_schema, table_name) of the named tables as the catalog lists them."""
     listed = spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary")
-    names = list(tables)
     return listed.where(listed.tableName.isin(names)).selectExpr(
         "namespace AS table_schema", "tableName AS table_name"
     )
