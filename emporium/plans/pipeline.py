@@ -84,13 +84,16 @@ def ingest_bronze(
     run_time: str,
     fmt: str = "parquet",
     on_written: TableWritten = _noop,
+    files: dict[str, str] | None = None,
 ) -> dict[str, int]:
     """Land every raw export as a Bronze table; return rows landed per table.
 
-    A missing source fails the read before anything of that table is written.
+    ``files`` maps a raw export name to its file name under ``landing`` when it
+    is not ``<name>.<fmt>``. A missing source fails before anything is written.
     """
+    files = files or {}
     plans = {
-        bronze_name: bronze_table(spark, landing, raw_name, run_time, fmt)
+        bronze_name: bronze_table(spark, landing, raw_name, run_time, fmt, files.get(raw_name))
         for raw_name, bronze_name in BRONZE_NAMES.items()
     }
     return _write_all(plans, lake.bronze, "bronze", on_written)
@@ -203,6 +206,7 @@ def run_full_refresh(
     jdbc: dict | None = None,
     on_written: TableWritten = _noop,
     raise_on_failure: bool = True,
+    files: dict[str, str] | None = None,
 ) -> RunResult:
     """Bronze, Silver, Gold, both suites, run report and publishing, in order.
 
@@ -213,7 +217,9 @@ def run_full_refresh(
     result = RunResult(run_time=run_time or run_time_text())
     stage = "bronze"
     try:
-        result.counts["bronze"] = ingest_bronze(spark, landing, lake, result.run_time, fmt, on_written)
+        result.counts["bronze"] = ingest_bronze(
+            spark, landing, lake, result.run_time, fmt, on_written, files
+        )
         stage = "silver"
         result.counts["silver"] = build_silver(spark, lake, on_written)
         stage = "gold"

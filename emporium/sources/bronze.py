@@ -61,12 +61,26 @@ def landing_path(landing: str, name: str, fmt: str) -> str:
     return os.path.join(landing, f"{name}.{fmt}")
 
 
+# Exports whose free text may hold line breaks; only these are read in
+# multi-line mode, which makes each of their files a single split.
+MULTILINE_EXPORTS = frozenset({"order_reviews"})
+
+
 def bronze_table(
-    spark: SparkSession, landing: str, name: str, run_time: str, fmt: str = "parquet"
+    spark: SparkSession,
+    landing: str,
+    name: str,
+    run_time: str,
+    fmt: str = "parquet",
+    file_name: str | None = None,
 ) -> DataFrame:
-    """Bronze rows of the raw export ``name`` found under ``landing``."""
-    multiline = name == "order_reviews"
-    df = read_landing(spark, landing_path(landing, name, fmt), RAW_COLUMNS[name], fmt, multiline)
+    """Bronze rows of the raw export ``name`` found under ``landing``.
+
+    The export is ``landing/<file_name>`` (default ``<name>.<fmt>``), a file or a
+    folder of files.
+    """
+    path = os.path.join(landing, file_name) if file_name else landing_path(landing, name, fmt)
+    df = read_landing(spark, path, RAW_COLUMNS[name], fmt, name in MULTILINE_EXPORTS)
     return with_lineage(df, run_time)
 
 

@@ -85,3 +85,22 @@ def test_sample_run_counts(spark, odd):
     rows = {(r.layer, r.table_name): r.row_count for r in df.collect()}
     assert len(rows) == 11
     assert rows[("gold", "fact_orders")] == star.fact_orders_with_year(spark, odd).count()
+
+
+def test_csv_landing_gives_the_same_gold_as_parquet(spark, odd):
+    from emporium.sources.tables import RAW_COLUMNS
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name in RAW_COLUMNS:
+        (spark.read.parquet(f"{odd}/{name}.parquet").coalesce(1).write
+         .option("header", True).option("escape", '"').option("quoteAll", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(landing, f"{name}.csv")))
+    from_csv, from_parquet = _lake(), _lake()
+    t = "2027-01-01T00:00:00.000000+00:00"
+    pipeline.run_full_refresh(spark, landing, from_csv, run_time=t, fmt="csv", raise_on_failure=False)
+    pipeline.run_full_refresh(spark, odd, from_parquet, run_time=t, raise_on_failure=False)
+    for name in layers.GOLD_TABLES:
+        a = spark.read.parquet(os.path.join(from_csv.gold, name))
+        b = spark.read.parquet(os.path.join(from_parquet.gold, name))
+        assert spark_rows(a) == spark_rows(b), name
