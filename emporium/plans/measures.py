@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from emporium.functions.rounding import ratio
 from emporium.operators.period import DEFAULT_FROM, DEFAULT_TO, orders_in_period, restrict_to_period
 from emporium.plans import marts, silver, star
-from emporium.plans import sql_text as q
 from emporium.sources.tables import read_raw
 
 MONEY = "decimal(18,2)"

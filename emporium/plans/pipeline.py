@@ -8,7 +8,6 @@ repaired by running again with the same run time.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 from collections.abc import Callable

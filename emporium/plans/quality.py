@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import layers
+from emporium.session import new_run_folder
 from emporium.sources.tables import BRONZE_NAMES, RAW_COLUMNS, read_raw
 
 CHECK_COLUMNS = ("layer", "table_name", "check_name", "passed", "details")
@@ -378,7 +379,7 @@ def suite_totals(results: DataFrame, suite: str, passed_column: str) -> DataFram
 
 
 def write_suite_report(results: DataFrame, totals: dict, path: str) -> dict:
-    """Write a suite's result rows and totals as JSON under ``path``; return the totals."""
+    """Write a suite's result rows (a few dozen) and totals as JSON to ``path``."""
     rows = [r.asDict() for r in results.collect()]
     os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
@@ -482,22 +483,47 @@ def expect_between(spark: SparkSession, folder: str) -> DataFrame:
     return _expectations(spark, folder, between_rules())
 
 
+def _reported(spark: SparkSession, results: DataFrame, suite: str, passed: str,
+              schema: str, folder: str) -> tuple[DataFrame, dict]:
+    """Run a suite once, write its report with totals, and return its rows and totals."""
+    rows = results.collect()
+    totals = totals_of(rows, passed, suite)
+    write_suite_report(spark.createDataFrame(rows, schema), totals, os.path.join(folder, f"{suite}.json"))
+    return spark.createDataFrame(rows, schema), totals
+
+
 def quality_basic_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The 47 basic checks over Silver and Gold."""
-    return run_basic_suite(_tables(spark, folder))
+    """The 47 basic checks over Silver and Gold; the suite report is written with totals."""
+    reports = new_run_folder(spark, "quality")
+    rows, _ = _reported(spark, run_basic_suite(_tables(spark, folder)), "basic_checks", "passed",
+                        CHECK_SCHEMA, reports)
+    return rows
 
 
 def quality_expectation_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The 27 expectations over seven Gold tables."""
-    return run_expectation_suite(_tables(spark, folder))
+    """The 27 expectations over seven Gold tables; the suite report is written with totals."""
+    reports = new_run_folder(spark, "quality")
+    rows, _ = _reported(spark, run_expectation_suite(_tables(spark, folder)), "expectations",
+                        "success", EXPECTATION_SCHEMA, reports)
+    return rows
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals of both suites: checks, passed, failed and success per suite."""
+    """Totals of both suites: checks, passed, failed and success per suite.
+
+    Both reports are written before the totals are returned; stopping a run on
+    a failed suite is the pipeline's gate (``pipeline.quality_gate``).
+    """
     tables = _tables(spark, folder)
-    basic = suite_totals(run_basic_suite(tables), "basic_checks", "passed")
-    expectations = suite_totals(run_expectation_suite(tables), "expectations", "success")
-    return basic.unionByName(expectations)
+    reports = new_run_folder(spark, "quality")
+    _, basic = _reported(spark, run_basic_suite(tables), "basic_checks", "passed", CHECK_SCHEMA, reports)
+    _, expectations = _reported(spark, run_expectation_suite(tables), "expectations", "success",
+                                EXPECTATION_SCHEMA, reports)
+    return spark.createDataFrame(
+        [(t["suite"], t["total_checks"], t["passed_checks"], t["failed_checks"], t["success"])
+         for t in (basic, expectations)],
+        "suite string, total_checks bigint, passed_checks bigint, failed_checks bigint, success boolean",
+    )
 
 
 def bronze_name_of(raw_name: str) -> str:

@@ -9,7 +9,6 @@ columns pass through unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporium.functions.parse import parse_date, parse_int, parse_timestamp
 from emporium.operators.coerce import (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import date_key, month_key, whole_days
 from emporium.plans import silver
-from emporium.plans import sql_text as q
 from emporium.sources.tables import read_raw
 
 DIM_CUSTOMERS_COLUMNS = silver.CUSTOMERS_COLUMNS
