@@ -4,6 +4,7 @@ Each value is parsed on its own, so the result never depends on other rows.
 Text is first trimmed of white space and checked against a strict pattern;
 only then is it cast, which keeps Spark's lenient casts (``2017-1-5``,
 ``Infinity``, ``1d``) from accepting text the exports never mean as values.
+For column names each parser is one SQL expression.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emporium.functions.text import _col, strip_ws
+from emporium.functions.text import WHITESPACE, strip_sql
 
 # Field values that CSV exports use for "no value"; they are read as null.
 NULL_TOKENS = (
@@ -37,21 +38,38 @@ NULL_TOKENS = (
 )
 
 # Decimal text with optional sign, point and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # A timestamp written yyyy-MM-dd HH:mm:ss with an hour from 00 to 23.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 MONEY_TYPE = "decimal(18,2)"
+INT_BOUND = 2147483647
+LONG_BOUND = 9007199254740992  # largest magnitude a double holds exactly
 
 
-def _checked(c: Column | str, pattern: str) -> Column:
-    text = strip_ws(_col(c))
-    return F.when(text.rlike(pattern), text)
+def _checked_sql(name: str, pattern: str, cast: str) -> str:
+    text = strip_sql(name)
+    return f"CASE WHEN {text} RLIKE '{pattern}' THEN try_cast({text} AS {cast}) END"
+
+
+def _whole_sql(name: str, cast: str, bound: int) -> str:
+    value = _checked_sql(name, NUMBER_PATTERN, "DOUBLE")
+    return (
+        f"CASE WHEN ({value}) = floor({value}) AND abs({value}) <= {bound} "
+        f"THEN try_cast({value} AS {cast}) END"
+    )
+
+
+def _checked_col(c: Column, pattern: str, cast: str) -> Column:
+    text = F.btrim(c, F.lit(WHITESPACE))
+    return F.when(text.rlike(pattern), text).try_cast(cast)
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Zone-less timestamp from ``yyyy-MM-dd HH:mm:ss``; impossible dates are null."""
-    return _checked(c, TIMESTAMP_PATTERN).try_cast("timestamp_ntz")
+    if isinstance(c, str):
+        return F.expr(_checked_sql(c, TIMESTAMP_PATTERN, "TIMESTAMP_NTZ"))
+    return _checked_col(c, TIMESTAMP_PATTERN, "timestamp_ntz")
 
 
 def parse_date(c: Column | str) -> Column:
@@ -61,26 +79,30 @@ def parse_date(c: Column | str) -> Column:
 
 def parse_double(c: Column | str) -> Column:
     """Double from decimal text; NaN, infinity and other text are null."""
-    return _checked(c, NUMBER_PATTERN).try_cast("double")
+    if isinstance(c, str):
+        return F.expr(_checked_sql(c, NUMBER_PATTERN, "DOUBLE"))
+    return _checked_col(c, NUMBER_PATTERN, "double")
 
 
-def _whole(c: Column | str, type_name: str, bound: float) -> Column:
+def _whole(c: Column | str, cast: str, bound: int) -> Column:
+    if isinstance(c, str):
+        return F.expr(_whole_sql(c, cast, bound))
     value = parse_double(c)
-    return F.when(
-        (value == F.floor(value)) & (F.abs(value) <= F.lit(bound)), value
-    ).try_cast(type_name)
+    return F.when((value == F.floor(value)) & (F.abs(value) <= F.lit(bound)), value).try_cast(cast)
 
 
 def parse_int(c: Column | str) -> Column:
     """Int from decimal text holding a whole value (``4.0`` and ``1e3`` qualify)."""
-    return _whole(c, "int", 2147483647.0)
+    return _whole(c, "int", INT_BOUND)
 
 
 def parse_long(c: Column | str) -> Column:
     """Bigint from decimal text holding a whole value."""
-    return _whole(c, "bigint", 9007199254740992.0)
+    return _whole(c, "bigint", LONG_BOUND)
 
 
 def parse_money(c: Column | str) -> Column:
     """decimal(18,2) from decimal text, rounded half away from zero from the exact text."""
-    return _checked(c, NUMBER_PATTERN).try_cast(MONEY_TYPE)
+    if isinstance(c, str):
+        return F.expr(_checked_sql(c, NUMBER_PATTERN, "DECIMAL(18,2)"))
+    return _checked_col(c, NUMBER_PATTERN, MONEY_TYPE)

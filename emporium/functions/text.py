@@ -1,4 +1,9 @@
-"""Label normalisation: trim Unicode white space, then fix the case."""
+"""Label normalisation: trim Unicode white space, then fix the case.
+
+Helpers take a column name (or a Column). For names they emit one SQL
+expression, which Spark parses in a single call; a plan applies them to
+dozens of columns, so this keeps plan construction cheap.
+"""
 
 from __future__ import annotations
 
@@ -13,22 +18,39 @@ WHITESPACE = (
     "           "
     "    　"
 )
+WHITESPACE_SQL = "'" + WHITESPACE + "'"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip_sql(name: str) -> str:
+    """SQL text of ``name`` without leading and trailing white space."""
+    return f"btrim({ident(name)}, {WHITESPACE_SQL})"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space; nulls stay null."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(strip_sql(c))
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def lower_clean(c: Column | str) -> Column:
     """Trimmed, lower-cased text (Unicode rules: É becomes é)."""
+    if isinstance(c, str):
+        return F.expr(f"lower({strip_sql(c)})")
     return F.lower(strip_ws(c))
 
 
 def upper_clean(c: Column | str) -> Column:
     """Trimmed, upper-cased text."""
+    if isinstance(c, str):
+        return F.expr(f"upper({strip_sql(c)})")
     return F.upper(strip_ws(c))

@@ -144,7 +144,10 @@ def read_raw(spark: SparkSession, folder: str, name: str, *, positions: bool = T
     position columns follow.
     """
     columns = RAW_COLUMNS[name]
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    # Every export column is text, so the schema is known and no file footer
+    # has to be read to plan the scan.
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if positions:
         df = with_parquet_position(df)
         return df.select(*[F.col(c).cast("string").alias(c) for c in columns], *ORDER_COLUMNS)
