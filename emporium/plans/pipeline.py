@@ -32,7 +32,7 @@ TableWritten = Callable[[str, str, int], None]
 # Tables of one layer are independent, so their write jobs are submitted
 # together and Spark schedules their tasks side by side; small tables then
 # no longer leave most executor slots idle while they run one by one.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 @dataclass
@@ -348,3 +348,18 @@ def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 RAW_TABLE_NAMES = tuple(RAW_COLUMNS)
+
+
+def layer_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned orders as a Silver table of a new layer; rows written."""
+    lake = _lake(spark, "layer")
+    orders = layers.silver_from_folder(spark, folder)["orders"]
+    rows = write_table(orders, lake.silver, "orders")
+    return spark.createDataFrame([("orders", rows)], COUNT_SCHEMA)
+
+
+def layer_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned orders as a Silver table, then read it back by name."""
+    lake = _lake(spark, "layer")
+    write_table(layers.silver_from_folder(spark, folder)["orders"], lake.silver, "orders")
+    return read_table(spark, lake.silver, "orders")

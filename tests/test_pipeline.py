@@ -104,3 +104,14 @@ def test_csv_landing_gives_the_same_gold_as_parquet(spark, odd):
         a = spark.read.parquet(os.path.join(from_csv.gold, name))
         b = spark.read.parquet(os.path.join(from_parquet.gold, name))
         assert spark_rows(a) == spark_rows(b), name
+
+
+def test_layer_write_and_scan(spark, odd):
+    from emporium.sources.storage import MissingLayerTableError, read_table
+
+    written = pipeline.layer_write(spark, odd).first()
+    scanned = pipeline.layer_scan(spark, odd)
+    assert written.table_name == "orders" and written.row_count == scanned.count()
+    assert written.row_count == star.fact_orders(spark, odd).count()
+    with pytest.raises(MissingLayerTableError):
+        read_table(spark, tempfile.mkdtemp(prefix="empty-layer-"), "orders")
