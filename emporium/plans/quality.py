@@ -528,3 +528,93 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_name_of(raw_name: str) -> str:
     return BRONZE_NAMES[raw_name]
+
+
+# --- cross-check SQL ----------------------------------------------------------------
+
+
+def _gold_sql():
+    from emporium.plans import marts, star
+
+    return {
+        "fact_orders": star.FACT_ORDERS_SQL,
+        "fact_order_items": star.FACT_ORDER_ITEMS_SQL,
+        "fact_payments": star.FACT_PAYMENTS_SQL,
+        "fact_reviews": star.FACT_REVIEWS_SQL,
+        "agg_sales_by_month": marts.AGG_SALES_BY_MONTH_SQL,
+        "agg_delivery_performance": marts.AGG_DELIVERY_PERFORMANCE_SQL,
+        "agg_customer_satisfaction": marts.AGG_CUSTOMER_SATISFACTION_SQL,
+    }
+
+
+_CHECK_COLS = "layer, table_name, check_name, passed, details"
+
+CHECK_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'landing' AS layer, '{name}' AS table_name, 'table_not_empty' AS check_name, "
+    f"count(*) > 0 AS passed, 'rows=' || format('{{:,}}', count(*)) AS details FROM {name}"
+    for name in RAW_COLUMNS
+)
+
+
+def _count_check_sql(table: str, check: str, prefix: str, columns, condition: str) -> str:
+    counts = ", ".join(
+        f"count(*) FILTER (WHERE {condition.format(c=c)}) AS n{i}" for i, c in enumerate(columns)
+    )
+    failing = " OR ".join(f"n{i} > 0" for i in range(len(columns)))
+    parts = ", ".join(
+        f"CASE WHEN n{i} > 0 THEN '''{c}'': ' || n{i} END" for i, c in enumerate(columns)
+    )
+    return (
+        f"SELECT 'gold' AS layer, '{table}' AS table_name, '{check}' AS check_name, "
+        f"NOT ({failing}) AS passed, CASE WHEN {failing} THEN '{prefix}={{' || concat_ws(', ', {parts}) "
+        f"|| '}}' ELSE 'ok' END AS details FROM (SELECT {counts} FROM ({_gold_sql()[table]}))"
+    )
+
+
+CHECK_NO_NULLS_SQL = "\nUNION ALL\n".join(
+    _count_check_sql(t, "critical_columns_without_nulls", "null_counts", cols, "{c} IS NULL")
+    for t, cols in NO_NULLS.items()
+)
+CHECK_NON_NEGATIVE_SQL = "\nUNION ALL\n".join(
+    _count_check_sql(t, "non_negative_values", "negative_values", cols, "{c} < 0")
+    for t, cols in NON_NEGATIVE.items()
+)
+CHECK_BETWEEN_SQL = (
+    "SELECT 'gold' AS layer, 'fact_reviews' AS table_name, 'review_score_between_1_and_5' AS check_name, "
+    "n = 0 AS passed, CASE WHEN n = 0 THEN 'ok' ELSE 'invalid_values=' || n END AS details "
+    f"FROM (SELECT count(*) FILTER (WHERE review_score NOT BETWEEN 1 AND 5) AS n FROM ({_gold_sql()['fact_reviews']}))"
+)
+
+EXPECT_ROW_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'expect_table_row_count_to_be_between' AS expectation, "
+    f"CAST(NULL AS VARCHAR) AS column_name, count(*) >= 1 AS success, CAST(NULL AS BIGINT) AS unexpected_count, "
+    f"CAST(NULL AS DOUBLE) AS unexpected_percent FROM ({_gold_sql()[t]})"
+    for t in VALIDATED_TABLES
+)
+
+
+def _expectation_sql(rule: Expectation) -> str:
+    c = rule.column
+    if rule.kind == "not_null":
+        bad, base = f"count(*) FILTER (WHERE {c} IS NULL)", "count(*)"
+    elif rule.kind == "in_set":
+        values = ", ".join(f"'{v}'" for v in rule.values)
+        bad, base = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))", f"count({c})"
+    else:
+        tests = []
+        if rule.min_value is not None:
+            tests.append(f"{c} < {rule.min_value}")
+        if rule.max_value is not None:
+            tests.append(f"{c} > {rule.max_value}")
+        bad, base = f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({' OR '.join(tests)}))", f"count({c})"
+    return (
+        f"SELECT '{rule.table}' AS table_name, '{EXPECTATION_NAMES[rule.kind]}' AS expectation, "
+        f"'{c}' AS column_name, {bad} = 0 AS success, CAST({bad} AS BIGINT) AS unexpected_count, "
+        f"CASE WHEN {base} > 0 THEN 100.0 * {bad} / {base} END AS unexpected_percent "
+        f"FROM ({_gold_sql()[rule.table]})"
+    )
+
+
+EXPECT_NOT_NULL_SQL = "\nUNION ALL\n".join(_expectation_sql(r) for r in not_null_rules())
+EXPECT_IN_SET_SQL = "\nUNION ALL\n".join(_expectation_sql(r) for r in in_set_rules())
+EXPECT_BETWEEN_SQL = "\nUNION ALL\n".join(_expectation_sql(r) for r in between_rules())

@@ -98,3 +98,22 @@ def test_value_checks_count_like_sql(spark, sf001, duck_sf001):
         "products", "sellers", "category_translation"}
     req = quality.check_required_columns(spark, sf001).collect()
     assert len(req) == 7 and all(r.passed and r.details == "ok" for r in req)
+
+
+SQL_CASES = [
+    (quality.check_not_empty, quality.CHECK_NOT_EMPTY_SQL),
+    (quality.check_no_nulls, quality.CHECK_NO_NULLS_SQL),
+    (quality.check_non_negative, quality.CHECK_NON_NEGATIVE_SQL),
+    (quality.check_between, quality.CHECK_BETWEEN_SQL),
+    (quality.expect_row_count, quality.EXPECT_ROW_COUNT_SQL),
+    (quality.expect_not_null, quality.EXPECT_NOT_NULL_SQL),
+    (quality.expect_in_set, quality.EXPECT_IN_SET_SQL),
+    (quality.expect_between, quality.EXPECT_BETWEEN_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_checks_match_sql(spark, odd, duck_odd, query, sql):
+    from tests.helpers import assert_same
+
+    assert_same(query(spark, odd), duck_odd, sql)
