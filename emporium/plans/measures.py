@@ -8,9 +8,11 @@ followed by a group on the month, never a join of facts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.rounding import ratio
@@ -34,38 +36,120 @@ def side_by_side(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in measures])
 
 
-def sales_measures(items: DataFrame, orders: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """total_sales (sum of line totals), total_orders (distinct orders) and average_ticket."""
-    by = by or []
-    sales = items.groupBy(*by).agg(F.sum("total_item_value").cast(MONEY).alias("total_sales"))
-    # order_id is unique in the order fact, so counting ids counts distinct orders.
-    count = orders.groupBy(*by).agg(F.count("order_id").alias("total_orders"))
-    both = side_by_side([sales, count], by)
-    return both.withColumns(
-        {
-            "total_orders": F.coalesce("total_orders", F.lit(0)).cast("bigint"),
-            "average_ticket": ratio("total_sales", "total_orders"),
-        }
-    )
+@dataclass(frozen=True)
+class Measure:
+    """A named aggregate over one fact; ``count`` measures read 0 where the fact has no rows."""
 
+    fact: str
+    aggregate: Callable[[], Column]
+    count: bool = False
 
-def delivery_measures(delivery: DataFrame, by: list[str] | None = None) -> DataFrame:
-    by = by or []
-    return delivery.groupBy(*by).agg(
-        F.avg("delivery_days").alias("avg_delivery_days"),
-        F.count("order_delivered_customer_date").alias("total_deliveries"),
-        F.count_if("is_late_delivery").alias("late_deliveries"),
-    ).withColumn("late_delivery_rate", ratio("late_deliveries", "total_deliveries"))
-
-
-def review_measures(reviews: DataFrame, by: list[str] | None = None) -> DataFrame:
-    by = by or []
-    return reviews.groupBy(*by).agg(
-        F.avg("review_score").alias("avg_review_score"),
-        F.count_distinct("review_id").alias("total_reviews"),
-        F.count_if(F.col("review_score") <= 2).alias("low_score_reviews"),
-        F.count_if(F.col("review_score") >= 4).alias("high_score_reviews"),
-    )
+
+@dataclass(frozen=True)
+class Derived:
+    """A measure computed from other measures of the same row."""
+
+    needs: tuple[str, ...]
+    compute: Callable[[], Column]
+
+
+# Dashboard measures: the fact each one aggregates and how.
+MEASURES: dict[str, Measure | Derived] = {
+    "total_sales": Measure("items", lambda: F.sum("total_item_value").cast(MONEY)),
+    # order_id is unique in the order fact, so counting ids counts distinct orders.
+    "total_orders": Measure("orders", lambda: F.count("order_id"), count=True),
+    "average_ticket": Derived(("total_sales", "total_orders"),
+                              lambda: ratio("total_sales", "total_orders")),
+    "payment_value": Measure("payments", lambda: F.sum("payment_value").cast(MONEY)),
+    "total_revenue": Measure("items", lambda: F.sum("price").cast(MONEY)),
+    "avg_delivery_days": Measure("delivery", lambda: F.avg("delivery_days")),
+    "total_deliveries": Measure("delivery", lambda: F.count("order_delivered_customer_date"), count=True),
+    "late_deliveries": Measure("delivery", lambda: F.count_if("is_late_delivery"), count=True),
+    "late_delivery_rate": Derived(("late_deliveries", "total_deliveries"),
+                                  lambda: ratio("late_deliveries", "total_deliveries")),
+    "avg_review_score": Measure("reviews", lambda: F.avg("review_score")),
+    "total_reviews": Measure("reviews", lambda: F.count_distinct("review_id"), count=True),
+    "low_score_reviews": Measure("reviews", lambda: F.count_if(F.col("review_score") <= 2), count=True),
+    "high_score_reviews": Measure("reviews", lambda: F.count_if(F.col("review_score") >= 4), count=True),
+}
+FACT_TABLES = {
+    "orders": "fact_orders",
+    "items": "fact_order_items",
+    "payments": "fact_payments",
+    "delivery": "fact_delivery",
+    "reviews": "fact_reviews",
+}
+
+
+def _base_measures(names: list[str]) -> list[str]:
+    out: list[str] = []
+    for name in names:
+        m = MEASURES[name]
+        for base in (m.needs if isinstance(m, Derived) else (name,)):
+            if base not in out:
+                out.append(base)
+    return out
+
+
+def measures(
+    gold: dict[str, DataFrame],
+    names: list[str] | tuple[str, ...],
+    by: list[str] | tuple[str, ...] = (),
+    period: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Evaluate dashboard measures over the Gold facts, optionally by columns and a period.
+
+    ``gold`` maps fact names (fact_orders, fact_order_items, fact_payments,
+    fact_delivery, fact_reviews) to DataFrames; only the facts the measures
+    need are read. ``by`` groups every fact on its own columns, or on
+    ``year_month``, the purchase month of the fact row's order (rows whose
+    order has none drop). ``period`` = (from, to) months keeps rows of orders
+    bought in that inclusive range. Each fact is aggregated on its own and the
+    results are set side by side.
+    """
+    names = list(names)
+    by = list(by)
+    orders = gold["fact_orders"]
+    period_orders = orders_in_period(orders, *period) if period else None
+    months = star.with_purchase_month(orders) if "year_month" in by else None
+    per_fact: dict[str, list[str]] = {}
+    for name in _base_measures(names):
+        per_fact.setdefault(MEASURES[name].fact, []).append(name)
+    frames = []
+    for fact, fact_measures in per_fact.items():
+        rows = gold[FACT_TABLES[fact]]
+        if period_orders is not None:
+            rows = restrict_to_period(rows, period_orders)
+        if months is not None:
+            rows = rows.drop("year_month").join(months, "order_id")
+        frames.append(rows.groupBy(*by).agg(*[MEASURES[m].aggregate().alias(m) for m in fact_measures]))
+    combined = side_by_side(frames, by)
+    counts = {m: F.coalesce(m, F.lit(0)).cast("bigint") for m in combined.columns
+              if m in MEASURES and isinstance(MEASURES[m], Measure) and MEASURES[m].count}
+    combined = combined.withColumns(counts) if counts else combined
+    derived = {n: MEASURES[n].compute() for n in names if isinstance(MEASURES[n], Derived)}
+    combined = combined.withColumns(derived) if derived else combined
+    return combined.select(*by, *names)
+
+
+def gold_facts(orders: DataFrame, items: DataFrame | None = None, reviews: DataFrame | None = None,
+               payments: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The fact tables ``measures`` reads, built from cleaned orders and facts."""
+    facts = {"fact_orders": orders, "fact_delivery": star.fact_delivery_from(orders)}
+    if items is not None:
+        facts["fact_order_items"] = items
+    if reviews is not None:
+        facts["fact_reviews"] = reviews
+    if payments is not None:
+        facts["fact_payments"] = payments
+    return facts
+
+
+SALES = ("total_sales", "total_orders", "average_ticket")
+DELIVERY = ("avg_delivery_days", "total_deliveries", "late_deliveries", "late_delivery_rate")
+REVIEWS = ("avg_review_score", "total_reviews", "low_score_reviews", "high_score_reviews")
+EXECUTIVE = ("total_sales", "total_orders", "average_ticket", "avg_review_score", "late_delivery_rate")
+TREND_COLUMNS = ("year_month", *SALES, *DELIVERY, *REVIEWS)
 
 
 def kpi_executive_summary_from(
@@ -75,66 +159,11 @@ def kpi_executive_summary_from(
     start: str = DEFAULT_FROM,
     end: str = DEFAULT_TO,
 ) -> DataFrame:
-    period = orders_in_period(orders, start, end)
-    sales = sales_measures(restrict_to_period(items, period), restrict_to_period(orders, period))
-    delivery = delivery_measures(restrict_to_period(star.fact_delivery_from(orders), period))
-    rating = review_measures(restrict_to_period(reviews, period))
-    row = side_by_side(
-        [
-            sales.select("total_sales", "total_orders", "average_ticket"),
-            rating.select("avg_review_score"),
-            delivery.select("late_delivery_rate"),
-        ],
-        [],
-    )
-    return row.select(
-        "total_sales", "total_orders", "average_ticket", "avg_review_score", "late_delivery_rate"
-    )
-
-
-TREND_COLUMNS = (
-    "year_month",
-    "total_sales",
-    "total_orders",
-    "average_ticket",
-    "avg_delivery_days",
-    "total_deliveries",
-    "late_deliveries",
-    "late_delivery_rate",
-    "avg_review_score",
-    "total_reviews",
-    "low_score_reviews",
-    "high_score_reviews",
-)
+    return measures(gold_facts(orders, items, reviews), EXECUTIVE, period=(start, end))
 
 
 def kpi_monthly_trend_from(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    months = star.with_purchase_month(orders)
-    by = ["year_month"]
-    sales = items.join(months, "order_id").groupBy(*by).agg(
-        F.sum("total_item_value").cast(MONEY).alias("total_sales")
-    )
-    count = months.groupBy(*by).agg(F.count("order_id").alias("total_orders"))
-    delivery = delivery_measures(star.fact_delivery_from(orders).join(months, "order_id"), by).drop(
-        "late_delivery_rate"
-    )
-    rating = review_measures(reviews.join(months, "order_id"), by)
-    trend = side_by_side([count, sales, delivery, rating], by)
-    zero = {
-        c: F.coalesce(c, F.lit(0)).cast("bigint")
-        for c in ("total_orders", "total_deliveries", "late_deliveries", "total_reviews",
-                  "low_score_reviews", "high_score_reviews")
-    }
-    return (
-        trend.withColumns(zero)
-        .withColumns(
-            {
-                "average_ticket": ratio("total_sales", "total_orders"),
-                "late_delivery_rate": ratio("late_deliveries", "total_deliveries"),
-            }
-        )
-        .select(*TREND_COLUMNS)
-    )
+    return measures(gold_facts(orders, items, reviews), TREND_COLUMNS[1:], by=["year_month"])
 
 
 # --- queries over a folder of raw exports ------------------------------------------------
@@ -162,29 +191,24 @@ def kpi_period_filter(
 
 def kpi_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales, total orders and average ticket over the whole input."""
-    return sales_measures(_items(spark, folder), _orders(spark, folder)).select(
-        "total_sales", "total_orders", "average_ticket"
-    )
+    return measures(gold_facts(_orders(spark, folder), _items(spark, folder)), SALES)
 
 
 def kpi_payment_value(spark: SparkSession, folder: str) -> DataFrame:
     """Payment value per payment method."""
     payments = silver.clean_payments(read_raw(spark, folder, "order_payments", positions=False))
-    return payments.groupBy("payment_type").agg(
-        F.sum("payment_value").cast(MONEY).alias("payment_value")
-    )
+    facts = gold_facts(_orders(spark, folder), payments=payments)
+    return measures(facts, ["payment_value"], by=["payment_type"])
 
 
 def kpi_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delivery days, deliveries, late deliveries and late share."""
-    return delivery_measures(star.fact_delivery_from(_orders(spark, folder))).select(
-        "avg_delivery_days", "total_deliveries", "late_deliveries", "late_delivery_rate"
-    )
+    return measures(gold_facts(_orders(spark, folder)), DELIVERY)
 
 
 def kpi_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score, distinct reviews, low and high score reviews."""
-    return review_measures(_reviews(spark, folder))
+    return measures(gold_facts(_orders(spark, folder), reviews=_reviews(spark, folder)), REVIEWS)
 
 
 def kpi_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,9 +223,8 @@ def kpi_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue (sum of line prices) per product."""
-    return _items(spark, folder).groupBy("product_id").agg(
-        F.sum("price").cast(MONEY).alias("total_revenue")
-    )
+    facts = gold_facts(_orders(spark, folder), _items(spark, folder))
+    return measures(facts, ["total_revenue"], by=["product_id"])
 
 
 def kpi_on_time_vs_late(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from emporium.plans import measures
-from tests.helpers import assert_same
+from tests.helpers import assert_same, spark_rows
 
 CASES = [
     (measures.kpi_period_filter, measures.KPI_PERIOD_FILTER_SQL),
@@ -46,3 +46,16 @@ def test_unfiltered_measures_reconcile_with_marts(spark, sf001):
     sales = measures.kpi_sales(spark, sf001).first().total_sales
     by_category = marts.agg_sales_by_category(spark, sf001).agg(F.sum("total_sales")).first()[0]
     assert sales == by_category
+
+
+def test_period_and_month_grouping_agree(spark, sf001):
+    from emporium.plans import marts
+
+    orders = marts.silver_orders_of(spark, sf001)
+    facts = measures.gold_facts(orders, measures._items(spark, sf001), measures._reviews(spark, sf001))
+    names = list(measures.TREND_COLUMNS[1:])
+    in_period = measures.measures(facts, names, by=["year_month"], period=("2017-03", "2017-12"))
+    trend = measures.measures(facts, names, by=["year_month"]).where(
+        "year_month BETWEEN '2017-03' AND '2017-12'")
+    assert spark_rows(in_period) == spark_rows(trend)
+    assert in_period.count() == 10
