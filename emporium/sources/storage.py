@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def write_table(df: DataFrame, layer_root: str, name: str) -> int:
     so an interrupted write never leaves rows of two attempts mixed: the next
     run replaces whatever is there.
     """
-    observed = Observation(f"rows_{name}")
+    observed = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     (
         df.observe(observed, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
