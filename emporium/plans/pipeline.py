@@ -37,10 +37,20 @@ CONCURRENT_WRITES = 8
 
 @dataclass
 class Lake:
-    """Folders of one pipeline run."""
+    """Folders of a lake: ``<root>/<layer>/<table>``.
+
+    ``for_run`` gives the lake of one run, ``<root>/run=<run time>``; a run
+    only ever replaces tables inside its own folder, so a new run never
+    removes an earlier run's tables, and a rerun with the same run time
+    replaces exactly the outputs of its interrupted attempt.
+    """
 
     root: str
 
+    def for_run(self, run_time: str) -> "Lake":
+        key = "".join(ch for ch in run_time if ch.isalnum())
+        return Lake(os.path.join(self.root, f"run={key}"))
+
     @property
     def bronze(self) -> str:
         return os.path.join(self.root, "bronze")
@@ -64,6 +74,7 @@ class Lake:
 @dataclass
 class RunResult:
     run_time: str
+    lake: Lake | None = None
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     suites: dict[str, dict] = field(default_factory=dict)
     published: dict[str, int] = field(default_factory=dict)
@@ -209,11 +220,13 @@ def run_full_refresh(
 ) -> RunResult:
     """Bronze, Silver, Gold, both suites, run report and publishing, in order.
 
-    Publishing (a catalog ``database`` and/or ``jdbc`` options with ``url`` and
+    Tables go to ``lake.for_run(run_time)`` (see ``RunResult.lake``). Publishing (a catalog ``database`` and/or ``jdbc`` options with ``url`` and
     ``schema``) happens only after both suites pass. The run report is written
     last, also when a stage fails, with a status derived from the stages.
     """
     result = RunResult(run_time=run_time or run_time_text())
+    lake = lake.for_run(result.run_time)
+    result.lake = lake
     stage = "bronze"
     try:
         result.counts["bronze"] = ingest_bronze(

@@ -14,9 +14,9 @@ def _lake():
 
 
 def test_full_refresh_writes_layers_and_report(spark, odd):
-    lake = _lake()
-    result = pipeline.run_full_refresh(spark, odd, lake, run_time="2027-01-01T00:00:00.000000+00:00",
+    result = pipeline.run_full_refresh(spark, odd, _lake(), run_time="2027-01-01T00:00:00.000000+00:00",
                                        raise_on_failure=False)
+    lake = result.lake
     assert set(result.counts["bronze"]) == set(BRONZE_NAMES.values())
     assert len(result.counts["silver"]) == 9 and len(result.counts["gold"]) == 14
     raw = spark.read.parquet(f"{odd}/purchases.parquet").count()
@@ -32,8 +32,7 @@ def test_full_refresh_writes_layers_and_report(spark, odd):
 
 
 def test_stored_gold_equals_direct_plans(spark, odd):
-    lake = _lake()
-    pipeline.run_full_refresh(spark, odd, lake, raise_on_failure=False)
+    lake = pipeline.run_full_refresh(spark, odd, _lake(), raise_on_failure=False).lake
     direct = layers.gold_from_folder(spark, odd)
     for name in ("fact_delivery", "agg_sales_by_month", "agg_sales_by_category", "dim_products"):
         stored = spark.read.parquet(os.path.join(lake.gold, name))
@@ -48,12 +47,13 @@ def test_rerun_after_stop_gives_same_tables(spark, odd):
         if layer == "silver" and table == "order_items":
             raise Stop()
 
-    clean, broken = _lake(), _lake()
     t = "2027-01-01T00:00:00.000000+00:00"
-    pipeline.run_full_refresh(spark, odd, clean, run_time=t, raise_on_failure=False)
+    clean = pipeline.run_full_refresh(spark, odd, _lake(), run_time=t, raise_on_failure=False).lake
+    broken_root = _lake()
     with pytest.raises(Stop):
-        pipeline.run_full_refresh(spark, odd, broken, run_time=t, on_written=stop_in_silver)
-    pipeline.run_full_refresh(spark, odd, broken, run_time=t, raise_on_failure=False)
+        pipeline.run_full_refresh(spark, odd, broken_root, run_time=t, on_written=stop_in_silver)
+    broken = pipeline.run_full_refresh(spark, odd, broken_root, run_time=t, raise_on_failure=False).lake
+    assert broken.root.startswith(broken_root.root)
     assert spark_rows(pipeline.stored_counts(spark, clean)) == spark_rows(pipeline.stored_counts(spark, broken))
     for name in ("fact_order_items", "agg_customer_satisfaction"):
         a = spark.read.parquet(os.path.join(clean.gold, name))
@@ -75,6 +75,16 @@ def test_passing_gate_publishes_to_catalog(spark, odd):
     assert spark.table("serving_test.fact_orders").count() == star.fact_orders(spark, odd).count()
 
 
+def test_runs_keep_their_own_folders(spark, odd):
+    root = _lake()
+    first = pipeline.run_full_refresh(spark, odd, root, run_time="2027-01-01T00:00:00.000000+00:00",
+                                      raise_on_failure=False).lake
+    second = pipeline.run_full_refresh(spark, odd, root, run_time="2027-01-02T00:00:00.000000+00:00",
+                                       raise_on_failure=False).lake
+    assert first.root != second.root
+    assert spark_rows(pipeline.stored_counts(spark, first)) == spark_rows(pipeline.stored_counts(spark, second))
+
+
 def test_missing_source_fails_ingest(spark, tmp_path):
     with pytest.raises(Exception):
         pipeline.ingest_bronze(spark, str(tmp_path), _lake(), "t")
@@ -96,10 +106,10 @@ def test_csv_landing_gives_the_same_gold_as_parquet(spark, odd):
          .option("header", True).option("escape", '"').option("quoteAll", True)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(os.path.join(landing, f"{name}.csv")))
-    from_csv, from_parquet = _lake(), _lake()
     t = "2027-01-01T00:00:00.000000+00:00"
-    pipeline.run_full_refresh(spark, landing, from_csv, run_time=t, fmt="csv", raise_on_failure=False)
-    pipeline.run_full_refresh(spark, odd, from_parquet, run_time=t, raise_on_failure=False)
+    from_csv = pipeline.run_full_refresh(spark, landing, _lake(), run_time=t, fmt="csv",
+                                         raise_on_failure=False).lake
+    from_parquet = pipeline.run_full_refresh(spark, odd, _lake(), run_time=t, raise_on_failure=False).lake
     for name in layers.GOLD_TABLES:
         a = spark.read.parquet(os.path.join(from_csv.gold, name))
         b = spark.read.parquet(os.path.join(from_parquet.gold, name))
