@@ -139,10 +139,13 @@ def build_gold(spark: SparkSession, lake: Lake, on_written: TableWritten = _noop
     return _write_all(layers.gold_layer_plans(silver_tables), lake.gold, "gold", on_written)
 
 
-def stored_tables(spark: SparkSession, lake: Lake) -> dict:
-    tables: dict = {("silver", n): read_table(spark, lake.silver, n) for n in layers.SILVER_TABLES}
-    tables.update({("gold", n): read_table(spark, lake.gold, n) for n in layers.GOLD_TABLES})
-    return tables
+def stored_tables(spark: SparkSession, lake: Lake) -> layers.LazyTables:
+    """Stored Silver and Gold tables of a lake, keyed by (layer, name), read on first use."""
+    builders: dict = {("silver", n): (lambda n=n: read_table(spark, lake.silver, n))
+                      for n in layers.SILVER_TABLES}
+    builders.update({("gold", n): (lambda n=n: read_table(spark, lake.gold, n))
+                     for n in layers.GOLD_TABLES})
+    return layers.LazyTables(builders)
 
 
 def run_suite(

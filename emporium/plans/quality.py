@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -193,7 +194,7 @@ def run_table_checks(df: DataFrame, rules: TableChecks) -> DataFrame:
     return counts.select(F.inline(F.array(*rows))).select(*CHECK_COLUMNS)
 
 
-def _lookup(tables: dict[str, DataFrame], layer: str, table: str) -> DataFrame:
+def _lookup(tables: Mapping, layer: str, table: str) -> DataFrame:
     key = (layer, table)
     for k in (key, table):
         if k in tables:
@@ -202,7 +203,7 @@ def _lookup(tables: dict[str, DataFrame], layer: str, table: str) -> DataFrame:
 
 
 def run_basic_suite(
-    tables: dict, rules: list[TableChecks] | None = None
+    tables: Mapping, rules: list[TableChecks] | None = None
 ) -> DataFrame:
     """Rows of (layer, table_name, check_name, passed, details) for every rule.
 
@@ -350,7 +351,7 @@ def run_table_expectations(df: DataFrame, rules: list[Expectation]) -> DataFrame
     return counts.select(F.inline(F.array(*rows))).select(*EXPECTATION_COLUMNS)
 
 
-def run_expectation_suite(tables: dict, rules: list[Expectation] | None = None) -> DataFrame:
+def run_expectation_suite(tables: Mapping, rules: list[Expectation] | None = None) -> DataFrame:
     """Rows of (table_name, expectation, column_name, success, counts, error)."""
     rules = rules if rules is not None else expectation_suite_rules()
     by_table: dict[str, list[Expectation]] = {}
@@ -402,12 +403,12 @@ def totals_of(results_rows: list, passed_field: str, suite: str) -> dict:
 # --- queries over a folder of raw exports ------------------------------------------------
 
 
-def _tables(spark: SparkSession, folder: str) -> dict:
+def _tables(spark: SparkSession, folder: str) -> layers.LazyTables:
     silver_tables = layers.silver_from_folder(spark, folder)
     gold_tables = layers.gold_layer_plans(silver_tables)
-    tables: dict = {("silver", k): v for k, v in silver_tables.items()}
-    tables.update({("gold", k): v for k, v in gold_tables.items()})
-    return tables
+    builders: dict = {("silver", k): (lambda k=k: silver_tables[k]) for k in silver_tables}
+    builders.update({("gold", k): (lambda k=k: gold_tables[k]) for k in gold_tables})
+    return layers.LazyTables(builders)
 
 
 def check_not_empty(spark: SparkSession, folder: str, layer: str = "landing") -> DataFrame:
