@@ -152,12 +152,9 @@ def run_suite(
     results: DataFrame, suite: str, passed_field: str, report_path: str
 ) -> dict:
     """Collect a suite's result rows (a few dozen), write its report, return totals."""
-    rows = [r.asDict() for r in results.collect()]
+    rows = results.collect()
     totals = quality.totals_of(rows, passed_field, suite)
-    os.makedirs(os.path.dirname(report_path), exist_ok=True)
-    with open(report_path, "w", encoding="utf-8") as fh:
-        json.dump({"summary": totals, "results": rows}, fh, indent=2, default=str)
-    return totals
+    return quality.write_suite_report(rows, totals, report_path)
 
 
 def quality_gate(spark: SparkSession, lake: Lake, result: RunResult) -> None:

@@ -379,12 +379,11 @@ def suite_totals(results: DataFrame, suite: str, passed_column: str) -> DataFram
     )
 
 
-def write_suite_report(results: DataFrame, totals: dict, path: str) -> dict:
-    """Write a suite's result rows (a few dozen) and totals as JSON to ``path``."""
-    rows = [r.asDict() for r in results.collect()]
+def write_suite_report(rows: list, totals: dict, path: str) -> dict:
+    """Write a suite's collected result rows (a few dozen) and totals as JSON to ``path``."""
     os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
-        json.dump({"summary": totals, "results": rows}, fh, indent=2, default=str)
+        json.dump({"summary": totals, "results": [r.asDict() for r in rows]}, fh, indent=2, default=str)
     return totals
 
 
@@ -489,7 +488,7 @@ def _reported(spark: SparkSession, results: DataFrame, suite: str, passed: str,
     """Run a suite once, write its report with totals, and return its rows and totals."""
     rows = results.collect()
     totals = totals_of(rows, passed, suite)
-    write_suite_report(spark.createDataFrame(rows, schema), totals, os.path.join(folder, f"{suite}.json"))
+    write_suite_report(rows, totals, os.path.join(folder, f"{suite}.json"))
     return spark.createDataFrame(rows, schema), totals
 
 
