@@ -46,6 +46,22 @@ def sales_totals() -> list[Column]:
     ]
 
 
+# Prefix of the stand-in keys given to null join keys; ids never start with it.
+NULL_KEY_PREFIX = "\u0000null:"
+
+
+def spread_null_key(key: str, columns: list[str]) -> Column:
+    """``key``, or for a null key a stand-in that matches nothing and spreads out.
+
+    In an outer join every null key hashes to one shuffle partition; a table
+    with many null keys would send them all to one task. Replacing each null
+    with a distinct stand-in (a hash of the row) spreads those rows evenly and
+    keeps them unmatched, so the join's result is unchanged.
+    """
+    stand_in = F.concat(F.lit(NULL_KEY_PREFIX), F.xxhash64(*columns).cast("string"))
+    return F.coalesce(F.col(key), stand_in)
+
+
 def order_line_totals(items: DataFrame) -> DataFrame:
     """Per order_id: line count and sums of price, freight and price + freight.
 
@@ -83,10 +99,16 @@ def sales_by_category_detail(items: DataFrame, products: DataFrame) -> DataFrame
     under ``not_informed``. The helper columns ``_price_sum`` and ``_price_n``
     let reports round the mean price exactly.
     """
-    categories = products.select("product_id", "product_category_name_english")
-    lines = items.join(categories, "product_id", "left").withColumn(
-        "product_category_name_english",
-        F.coalesce("product_category_name_english", F.lit(NOT_INFORMED)),
+    categories = products.select(
+        F.col("product_id").alias("_product_key"), "product_category_name_english"
+    )
+    lines = (
+        items.withColumn("_product_key", spread_null_key("product_id", items.columns))
+        .join(categories, "_product_key", "left")
+        .withColumn(
+            "product_category_name_english",
+            F.coalesce("product_category_name_english", F.lit(NOT_INFORMED)),
+        )
     )
     return lines.groupBy("product_category_name_english").agg(*sales_totals())
 
