@@ -2,8 +2,8 @@
 
 Each layer is written as Parquet and the next layer reads it back, so every
 stage boundary cuts the lineage and a lost executor only recomputes tasks of
-the current stage. Every run replaces every table; an interrupted run is
-repaired by running again with the same run time.
+the current stage. Every run writes all of its tables into its own run folder;
+an interrupted run is repaired by running again with the same run time.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium import __version__
 from emporium.plans import layers, quality
@@ -22,7 +24,7 @@ from emporium.session import new_run_folder
 from emporium.sources.bronze import bronze_table, run_time_text
 from emporium.sources.publish import publish_jdbc, register_stored_tables
 from emporium.sources.storage import read_table, write_table
-from emporium.sources.tables import BRONZE_NAMES, RAW_COLUMNS
+from emporium.sources.tables import BRONZE_NAMES
 
 PROJECT = "marketplace-analytics"
 COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -347,20 +349,21 @@ def serving_tables(spark: SparkSession, folder: str, database: str = "marketplac
 
 
 def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows stored per (layer, table) of a lake, read back from storage."""
+    """Rows stored per (layer, table) of a lake, read back from storage in one job."""
     names = {
         "bronze": list(BRONZE_NAMES.values()),
         "silver": list(layers.SILVER_TABLES),
         "gold": list(layers.GOLD_TABLES),
     }
-    counts = {
-        layer: {t: read_table(spark, lake.layer(layer), t).count() for t in tables}
+    counts = [
+        read_table(spark, lake.layer(layer), t).agg(
+            F.lit(layer).alias("layer"), F.lit(t).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+        )
         for layer, tables in names.items()
-    }
-    return counts_frame(spark, counts)
-
-
-RAW_TABLE_NAMES = tuple(RAW_COLUMNS)
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def layer_write(spark: SparkSession, folder: str) -> DataFrame:
