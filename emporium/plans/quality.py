@@ -104,25 +104,21 @@ BETWEEN = {"fact_reviews": (("review_score", 1, 5),)}
 
 
 def basic_suite_rules() -> list[TableChecks]:
-    """The 47 basic checks: not-empty and required columns on 20 tables, plus value rules."""
-    rules = [
-        TableChecks(layer, table, required=cols)
+    """The 47 basic checks: not-empty and required columns on 20 tables, plus value rules.
+
+    All rules of a table sit in one ``TableChecks``, so each table is read once.
+    """
+    return [
+        TableChecks(
+            layer,
+            table,
+            required=cols,
+            no_nulls=NO_NULLS.get(table, ()) if layer == "gold" else (),
+            non_negative=NON_NEGATIVE.get(table, ()) if layer == "gold" else (),
+            between=BETWEEN.get(table, ()) if layer == "gold" else (),
+        )
         for (layer, table), cols in REQUIRED_COLUMNS.items()
     ]
-    value_rules = []
-    for table in ("fact_orders", "fact_order_items", "fact_payments", "fact_reviews"):
-        value_rules.append(
-            TableChecks(
-                "gold",
-                table,
-                no_nulls=NO_NULLS.get(table, ()),
-                non_negative=NON_NEGATIVE.get(table, ()),
-                between=BETWEEN.get(table, ()),
-                not_empty=False,
-                required_check=False,
-            )
-        )
-    return rules + value_rules
 
 
 def _row(layer: str, table: str, check: str, passed: Column, details: Column) -> Column:

@@ -117,3 +117,21 @@ def test_checks_match_sql(spark, odd, duck_odd, query, sql):
     from tests.helpers import assert_same
 
     assert_same(query(spark, odd), duck_odd, sql)
+
+
+def test_basic_suite_reads_each_stored_table_once(spark, odd):
+    import tempfile
+
+    from emporium.plans import pipeline
+
+    lake = pipeline.Lake(tempfile.mkdtemp(prefix="lake-"))
+    t = "2027-01-01T00:00:00.000000+00:00"
+    pipeline.ingest_bronze(spark, odd, lake, t)
+    pipeline.build_silver(spark, lake)
+    pipeline.build_gold(spark, lake)
+    suite = quality.run_basic_suite(pipeline.stored_tables(spark, lake))
+    assert suite.count() == 47
+    plan = suite._jdf.queryExecution().executedPlan().toString()
+    scans = [line.split("Location:")[1].split("]")[0] for line in plan.splitlines()
+             if "FileScan parquet" in line and "Location:" in line]
+    assert len(scans) == 20 and len(set(scans)) == 20
