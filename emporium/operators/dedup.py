@@ -1,4 +1,4 @@
-"""Deduplication that keeps table-order semantics on a cluster.
+"""Deduplication on a cluster: whole-row, and first row of a key in table order.
 
 "First row of a key" is the row with the smallest table-order position. It
 is found with ``row_number() = 1`` over the key ordered by position; Spark
@@ -27,16 +27,16 @@ def _first_in_order(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def drop_identical_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per distinct combination of ``columns`` (default: all data columns).
+    """One row per distinct combination of ``columns`` (default: all data columns).
 
-    Nulls compare equal to nulls; text compares exactly. Without position
-    columns this is a plain distinct (partial aggregation before the
-    shuffle); with them the earliest copy is kept, with its position.
+    Nulls compare equal to nulls; text compares exactly. The result holds the
+    compared columns only: lineage and position columns differ between copies,
+    and dropping them keeps this a hash aggregation that Spark pre-aggregates
+    in every map task, so a run of identical rows, however long, crosses the
+    shuffle once per task.
     """
     keys = list(columns) if columns is not None else data_columns(df)
-    if not all(c in df.columns for c in ORDER_COLUMNS):
-        return df.dropDuplicates(keys)
-    return _first_in_order(df, keys)
+    return df.select(*keys).dropDuplicates()
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
