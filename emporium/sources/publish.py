@@ -66,6 +66,8 @@ def publish_jdbc(
     def write(df: DataFrame, target: str) -> None:
         writer = df.write.format("jdbc").mode("overwrite").option("url", url)
         writer = writer.option("dbtable", target).option("batchsize", batch_size)
+        # Every connection first makes sure the schema exists.
+        writer = writer.option("sessionInitStatement", f"CREATE SCHEMA IF NOT EXISTS {schema}")
         if num_partitions:
             writer = writer.option("numPartitions", num_partitions)
         for k, v in props.items():
