@@ -243,7 +243,9 @@ def run_full_refresh(
         stage = "publish"
         gold = {n: read_table(spark, lake.gold, n) for n in layers.GOLD_TABLES}
         if database:
-            register_stored_tables(spark, gold_locations(lake), database)
+            register_stored_tables(
+                spark, gold_locations(lake), database, os.path.join(lake.root, f"{database}.db")
+            )
             result.published.update({n: result.counts["gold"][n] for n in gold})
         if jdbc:
             options = dict(jdbc)
@@ -345,7 +347,9 @@ def serving_tables(spark: SparkSession, folder: str, database: str = "marketplac
     ingest_bronze(spark, folder, lake, run_time_text())
     build_silver(spark, lake)
     build_gold(spark, lake)
-    return register_stored_tables(spark, gold_locations(lake), database)
+    return register_stored_tables(
+        spark, gold_locations(lake), database, os.path.join(lake.root, f"{database}.db")
+    )
 
 
 def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:

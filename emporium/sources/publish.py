@@ -21,14 +21,17 @@ def register_catalog_tables(
     return listed_tables(spark, database, list(tables))
 
 
-def register_stored_tables(spark: SparkSession, locations: dict[str, str], database: str) -> DataFrame:
+def register_stored_tables(
+    spark: SparkSession, locations: dict[str, str], database: str, location: str | None = None
+) -> DataFrame:
     """Register stored Parquet tables under ``database`` without copying them.
 
     Each name is replaced by a table over its folder, so serving a layer costs
-    catalog entries only; the next run that rewrites a folder is visible after
-    the table is registered again (or refreshed).
+    catalog entries only. The database is created if absent, at ``location``
+    when given (otherwise in the session's warehouse folder).
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, path in locations.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
