@@ -47,3 +47,22 @@ def test_approx_orders_by_state_within_bounds(spark, sf001):
     for state, n in exact.items():
         allowed = 10 if n < 200 else 0.05 * n
         assert abs(approx[state] - n) <= allowed, (state, n, approx[state])
+
+
+def test_orders_by_state_ignores_state_case_and_padding(spark, odd):
+    from pyspark.sql import functions as F
+
+    from emporium.plans import silver
+    from emporium.sources.tables import read_raw
+
+    raw = read_raw(spark, odd, "customers")
+    # the same customers with states re-cased and padded (made-up dirt)
+    dirty = raw.withColumn(
+        "customer_state",
+        F.when(F.col("_source_row") % 2 == 0, F.concat(F.lit(" \t"), F.lower("customer_state"), F.lit(" ")))
+        .otherwise(F.upper("customer_state")),
+    )
+    orders = marts.silver_orders_of(spark, odd)
+    clean = reports.orders_by_state_from(orders, silver.clean_customers(raw))
+    perturbed = reports.orders_by_state_from(orders, silver.clean_customers(dirty))
+    assert spark_rows(clean) == spark_rows(perturbed)
