@@ -19,7 +19,6 @@ from emporium.sources.tables import (
     BRONZE_NAMES,
     INGESTION_TIME,
     ORDER_COLUMNS,
-    RAW_COLUMNS,
     SOURCE_FILE,
     with_parquet_position,
 )
@@ -48,13 +47,24 @@ def with_lineage(df: DataFrame, run_time: str) -> DataFrame:
 
 
 def read_landing(
-    spark: SparkSession, path: str, columns: tuple[str, ...], fmt: str = "parquet", multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: tuple[str, ...] | None = None,
+    fmt: str = "parquet",
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read one landing source (a file or a folder) by header name, all columns as text."""
+    """Read one landing source (a file or a folder) by header name, all columns as text.
+
+    With ``columns`` only those are read (a missing one fails the read);
+    otherwise every column of the source is kept, in source order, so extra
+    columns pass through to later layers.
+    """
     if fmt == "csv":
         return read_csv_export(spark, path, multiline=multiline, columns=columns, positions=True)
-    df = with_parquet_position(spark.read.parquet(path))
-    return df.select(*[F.col(c).cast("string").alias(c) for c in columns], *ORDER_COLUMNS)
+    df = spark.read.parquet(path)
+    names = list(columns) if columns is not None else list(df.columns)
+    df = with_parquet_position(df)
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in names], *ORDER_COLUMNS)
 
 
 def landing_path(landing: str, name: str, fmt: str) -> str:
@@ -77,10 +87,11 @@ def bronze_table(
     """Bronze rows of the raw export ``name`` found under ``landing``.
 
     The export is ``landing/<file_name>`` (default ``<name>.<fmt>``), a file or a
-    folder of files.
+    folder of files. Every column it has is kept as text; the columns later
+    steps rely on are checked by the quality suites.
     """
     path = os.path.join(landing, file_name) if file_name else landing_path(landing, name, fmt)
-    df = read_landing(spark, path, RAW_COLUMNS[name], fmt, name in MULTILINE_EXPORTS)
+    df = read_landing(spark, path, None, fmt, name in MULTILINE_EXPORTS)
     return with_lineage(df, run_time)
 
 

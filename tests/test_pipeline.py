@@ -125,3 +125,20 @@ def test_layer_write_and_scan(spark, odd):
     assert written.row_count == star.fact_orders(spark, odd).count()
     with pytest.raises(MissingLayerTableError):
         read_table(spark, tempfile.mkdtemp(prefix="empty-layer-"), "orders")
+
+
+def test_extra_export_columns_pass_through_to_silver(spark, odd):
+    from pyspark.sql import functions as F
+
+    landing = tempfile.mkdtemp(prefix="landing-extra-")
+    for name in ("purchases",):
+        (spark.read.parquet(f"{odd}/{name}.parquet").withColumn("export_batch", F.lit("b1"))
+         .coalesce(1).write.parquet(os.path.join(landing, f"{name}.parquet")))
+    from emporium.sources.bronze import bronze_table
+    from emporium.plans import silver
+
+    bronze = bronze_table(spark, landing, "purchases", "t")
+    assert "export_batch" in bronze.columns
+    cleaned = silver.clean_orders(bronze)
+    assert "export_batch" in cleaned.columns
+    assert cleaned.count() == star.fact_orders(spark, odd).count()
