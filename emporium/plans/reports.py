@@ -31,8 +31,17 @@ def _cents(c: str):
 # --- report plans over DataFrames ------------------------------------------------------
 
 
+def in_order(report: DataFrame, *order) -> DataFrame:
+    """Sort a report whose rows are few by construction (months, states, types, flags).
+
+    Its rows fit in one task, so they are sorted there; a global sort would
+    sample and range-partition them first, an extra job for a handful of rows.
+    """
+    return report.coalesce(1).orderBy(*order)
+
+
 def monthly_sales_from(orders: DataFrame, items: DataFrame) -> DataFrame:
-    return marts.agg_sales_by_month_from(orders, items).orderBy("year_month")
+    return in_order(marts.agg_sales_by_month_from(orders, items), "year_month")
 
 
 def top_categories_from(items: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -53,7 +62,7 @@ def top_categories_from(items: DataFrame, products: DataFrame, k: int = TOP_K) -
 
 def monthly_delivery_from(orders: DataFrame) -> DataFrame:
     detail = marts.delivery_by_month_detail(orders)
-    return detail.select(
+    report = detail.select(
         "year_month",
         "total_orders",
         "delivered_orders",
@@ -62,7 +71,8 @@ def monthly_delivery_from(orders: DataFrame) -> DataFrame:
         round_ratio("late_deliveries", "delivered_orders", times=100).alias(
             "late_delivery_rate_pct"
         ),
-    ).orderBy("year_month")
+    )
+    return in_order(report, "year_month")
 
 
 def top_sellers_from(items: DataFrame, sellers: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -85,7 +95,7 @@ def top_sellers_from(items: DataFrame, sellers: DataFrame, k: int = TOP_K) -> Da
 
 def monthly_satisfaction_from(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     detail = marts.satisfaction_by_month_detail(orders, reviews)
-    return detail.select(
+    report = detail.select(
         "year_month",
         "total_reviews",
         round_ratio("_score_sum", "_score_n").alias("avg_review_score"),
@@ -93,12 +103,13 @@ def monthly_satisfaction_from(orders: DataFrame, reviews: DataFrame) -> DataFram
         "high_score_reviews",
         round_ratio("low_score_reviews", "total_reviews", times=100).alias("low_score_rate_pct"),
         round_ratio("high_score_reviews", "total_reviews", times=100).alias("high_score_rate_pct"),
-    ).orderBy("year_month")
+    )
+    return in_order(report, "year_month")
 
 
 def payment_methods_from(payments: DataFrame) -> DataFrame:
     """Rows, total and mean value per payment type (a null type is its own row)."""
-    return (
+    report = (
         payments.groupBy("payment_type")
         .agg(
             F.count(F.lit(1)).alias("total_payments"),
@@ -111,8 +122,8 @@ def payment_methods_from(payments: DataFrame) -> DataFrame:
             _cents("_sum").alias("total_payment_value"),
             round_ratio("_sum", "_n").alias("avg_payment_value"),
         )
-        .orderBy(F.desc_nulls_first("total_payment_value"), F.asc_nulls_first("payment_type"))
     )
+    return in_order(report, F.desc_nulls_first("total_payment_value"), F.asc_nulls_first("payment_type"))
 
 
 def orders_by_state_from(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -122,11 +133,8 @@ def orders_by_state_from(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     # order_id is unique in cleaned orders and customer_id in cleaned customers,
     # so each order appears at most once and counting ids counts distinct orders.
-    return (
-        matched.groupBy("customer_state")
-        .agg(F.count("order_id").alias("total_orders"))
-        .orderBy(F.desc("total_orders"), F.asc_nulls_first("customer_state"))
-    )
+    report = matched.groupBy("customer_state").agg(F.count("order_id").alias("total_orders"))
+    return in_order(report, F.desc("total_orders"), F.asc_nulls_first("customer_state"))
 
 
 def approx_orders_by_state_from(
@@ -158,15 +166,12 @@ def sales_by_state_from(orders: DataFrame, items: DataFrame, customers: DataFram
         per_order.join(orders.select("order_id", "customer_id"), "order_id")
         .join(customers.select("customer_id", "customer_state"), "customer_id")
     )
-    return (
-        states.groupBy("customer_state")
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.sum("revenue").cast(MONEY).alias("total_revenue"),
-            F.sum("sales").cast(MONEY).alias("total_sales"),
-        )
-        .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_first("customer_state"))
+    report = states.groupBy("customer_state").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        F.sum("sales").cast(MONEY).alias("total_sales"),
     )
+    return in_order(report, F.desc_nulls_first("total_sales"), F.asc_nulls_first("customer_state"))
 
 
 def review_totals_by_order(reviews: DataFrame) -> DataFrame:
@@ -182,7 +187,7 @@ def lateness_vs_rating_from(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviewed orders and mean score per late flag (an order with two reviews weighs twice)."""
     delivery = star.fact_delivery_from(orders).select("order_id", "is_late_delivery")
     matched = review_totals_by_order(reviews).join(delivery, "order_id")
-    return (
+    report = (
         matched.groupBy("is_late_delivery")
         .agg(
             F.count("order_id").alias("total_orders"),
@@ -192,8 +197,8 @@ def lateness_vs_rating_from(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         .select(
             "is_late_delivery", "total_orders", round_ratio("_sum", "_n").alias("avg_review_score")
         )
-        .orderBy("is_late_delivery")
     )
+    return in_order(report, "is_late_delivery")
 
 
 def lowest_rated_categories_from(
