@@ -70,3 +70,17 @@ def test_hot_seller_totals(spark):
     got = {r.seller_id: r for r in marts.agg_seller_performance_from(items, sellers).collect()}
     assert got["hot"].total_orders == 1000 and got["hot"].total_items == 1000
     assert float(got["hot"].total_sales) == 2000.0
+
+
+def test_null_product_keys_spread_and_match_nothing(spark):
+    # made-up lines: a third have no product id
+    items = spark.createDataFrame(
+        [(f"o{i}", 1, None if i % 3 == 0 else f"p{i % 4}", "s", 2.0, 1.0) for i in range(600)],
+        "order_id string, order_item_id int, product_id string, seller_id string, price double, freight_value double",
+    ).withColumns({"price": F.col("price").cast("decimal(18,2)"), "freight_value": F.col("freight_value").cast("decimal(18,2)")})
+    products = spark.createDataFrame([("p0", "toys"), ("p1", None), ("p2", "books")],
+                                     "product_id string, product_category_name_english string")
+    keys = items.select(marts.spread_null_key("product_id", items.columns).alias("k")).where(F.col("product_id").isNull())
+    assert keys.distinct().count() == 200
+    got = {r.product_category_name_english: r.total_items for r in marts.agg_sales_by_category_from(items, products).collect()}
+    assert got == {"toys": 100, "books": 100, "not_informed": 400}
