@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import layers
@@ -507,17 +507,31 @@ def quality_expectation_suite(spark: SparkSession, folder: str) -> DataFrame:
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of both suites: checks, passed, failed and success per suite.
 
-    Both reports are written before the totals are returned; stopping a run on
-    a failed suite is the pipeline's gate (``pipeline.quality_gate``).
+    Both suites run as one job (their tables share exchanges), both reports
+    are written, then the totals are returned; stopping a run on a failed
+    suite is the pipeline's gate (``pipeline.quality_gate``).
     """
     tables = _tables(spark, folder)
+    both = (
+        run_basic_suite(tables).withColumn("_suite", F.lit("basic_checks"))
+        .unionByName(
+            run_expectation_suite(tables).withColumn("_suite", F.lit("expectations")),
+            allowMissingColumns=True,
+        )
+        .collect()
+    )
     reports = new_run_folder(spark, "quality")
-    _, basic = _reported(spark, run_basic_suite(tables), "basic_checks", "passed", CHECK_SCHEMA, reports)
-    _, expectations = _reported(spark, run_expectation_suite(tables), "expectations", "success",
-                                EXPECTATION_SCHEMA, reports)
+    totals = []
+    for suite, passed, columns in (
+        ("basic_checks", "passed", CHECK_COLUMNS),
+        ("expectations", "success", EXPECTATION_COLUMNS),
+    ):
+        rows = [Row(**{c: r[c] for c in columns}) for r in both if r["_suite"] == suite]
+        totals.append(write_suite_report(rows, totals_of(rows, passed, suite),
+                                         os.path.join(reports, f"{suite}.json")))
     return spark.createDataFrame(
         [(t["suite"], t["total_checks"], t["passed_checks"], t["failed_checks"], t["success"])
-         for t in (basic, expectations)],
+         for t in totals],
         "suite string, total_checks bigint, passed_checks bigint, failed_checks bigint, success boolean",
     )
 
