@@ -42,3 +42,9 @@ def test_scan_reads_only_needed_columns(spark, odd):
     plan = reports.monthly_delivery(spark, odd)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("order_approved_at" not in s and "customer_id" not in s for s in scans)
+
+
+def test_small_reports_sort_without_range_partitioning(spark, odd):
+    for query in (reports.monthly_sales, reports.payment_methods, reports.lateness_vs_rating):
+        plan = query(spark, odd)._jdf.queryExecution().executedPlan().toString()
+        assert "rangepartitioning" not in plan, query.__name__
