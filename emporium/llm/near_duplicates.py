@@ -57,22 +57,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between different sets that join all groups of sufficiently similar ones."""
-    keyed = sets.select(
-        "doc_id", "n_shingles", "sketch", F.explode(_keys(percent, _subset_boundary(sets, percent))).alias("key"),
-        (F.col("n_shingles") - F.size("shared")).alias("alone"),
-    )
-    plain = keyed.select("doc_id", "key")
+    keys = F.explode(_keys(percent, _subset_boundary(sets, percent))).alias("key")
+    plain = sets.select("doc_id", keys)
     lists = plain.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
     lists = stored(lists.where("members > 1").drop("members"), "lists")
     to_first = plain.join(lists, "key").where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     links = stored(_similar(to_first.distinct(), sets, percent), "links")
 
     groups = components(links).withColumnRenamed("node", "doc_id")
-    open_lists = keyed.join(lists, "key", "left_semi").join(groups, "doc_id", "left")
+    open_lists = plain.join(lists, "key", "left_semi").join(groups, "doc_id", "left")
     open_lists = open_lists.withColumn("component", F.coalesce("component", "doc_id"))
     largest = open_lists.groupBy("key", "component").count().groupBy("key")
     largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
     open_lists = stored(open_lists.join(largest.where("groups > 1").drop("groups"), "key"), "open-lists")
+    # Sketches are much larger than all else in these rows, and most lists are settled by now.
+    alone = (F.col("n_shingles") - F.size("shared")).alias("alone")
+    open_lists = open_lists.join(sets.select("doc_id", "n_shingles", "sketch", alone), "doc_id")
     a, b = open_lists.where("component <> main").alias("a"), open_lists.alias("b")
     apart = F.expr("a.key = b.key AND a.component <> b.component AND (b.component = b.main OR a.doc_id < b.doc_id)")
     rest = a.join(b, apart & _may_be_similar(percent)).select(F.expr("a.doc_id").alias("a"), F.expr("b.doc_id").alias("b"))
