@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import components
@@ -39,12 +39,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     classes = (
         sets.where("shared IS NOT NULL")
         .groupBy("n_shingles", "mark")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("first_id"))
     )
     classes = stored(classes, "equal-sets")
-    one_each = sets.join(classes, ["n_shingles", "mark"], "left_semi").where("shared IS NOT NULL")
     first = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "mark")
-    one_each = one_each.join(first, ["doc_id", "n_shingles", "mark"], "left_semi")
+    able = sets.where("shared IS NOT NULL").select("doc_id", "n_shingles", "mark", "shared")
+    one_each = able.join(first, ["doc_id", "n_shingles", "mark"], "left_semi")
     different = stored(shared_in_sets(one_each, percent).where("shared IS NOT NULL"), "different-sets")
     groups = components(linked_sets(different, percent))
     groups = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(

@@ -44,20 +44,21 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     Row count and other columns stay; a null text stays null, with 0 replacements.
     """
     columns = [c for c in documents.columns if c != "n_replaced"]
-    texts = documents.select(*columns, F.sha2("text", 256).alias("_blob"))
-    hits = texts.where(F.col("text").rlike(ANY)).dropDuplicates(["_blob"])
+    personal = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    # Only texts with personal data are sent through the join; all others stay where they are read.
+    rest = documents.where(~personal).select(*columns, F.lit(0).alias("n_replaced"))
+    texts = documents.where(personal).select(*columns, F.sha2("text", 256).alias("_blob"))
+    hits = texts.select("_blob", "text").dropDuplicates(["_blob"])
     values = hits.select("_blob", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
     values = stored(values, "personal-data")
     chosen = values.join(surrogates(values.select("value").distinct(), key), "value")
     chosen = chosen.groupBy("_blob").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_chosen"))
-    joined = texts.join(stored(chosen, "replacements"), "_blob", "left")
+    joined = texts.join(stored(chosen, "replacements"), "_blob")
     pieces = F.zip_with(
         F.split("text", ANY), "_chosen", lambda before, new: F.concat(before, F.coalesce(new["surrogate"], F.lit("")))
     )
-    text = F.when(F.col("_chosen").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    count = F.coalesce(F.size("_chosen"), F.lit(0))
-    count = F.when(F.col("_chosen").isNull(), 0).otherwise(count)
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), count.alias("n_replaced"))
+    replaced = [F.array_join(pieces, "").alias(c) if c == "text" else F.col(c) for c in columns]
+    return rest.union(joined.select(*replaced, F.size("_chosen").alias("n_replaced")))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
