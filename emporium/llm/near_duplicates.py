@@ -71,8 +71,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
     open_lists = stored(open_lists.join(largest.where("groups > 1").drop("groups"), "key"), "open-lists")
     # Sketches are much larger than all else in these rows, and most lists are settled by now.
-    alone = (F.col("n_shingles") - F.size("shared")).alias("alone")
-    open_lists = open_lists.join(sets.select("doc_id", "n_shingles", "sketch", alone), "doc_id")
+    open_lists = open_lists.join(_outlines(sets), "doc_id")
     a, b = open_lists.where("component <> main").alias("a"), open_lists.alias("b")
     apart = F.expr("a.key = b.key AND a.component <> b.component AND (b.component = b.main OR a.doc_id < b.doc_id)")
     rest = a.join(b, apart & _may_be_similar(percent)).select(F.expr("a.doc_id").alias("a"), F.expr("b.doc_id").alias("b"))
@@ -121,10 +120,19 @@ def _may_be_similar(percent: int) -> Column:
     return apart * (100 + percent) <= F.expr(f"(a.n_shingles + b.n_shingles) * {100 - percent}")
 
 
+def _outlines(sets: DataFrame) -> DataFrame:
+    """What `_may_be_similar` compares: sizes, sketches and the number of shingles that are not shared."""
+    alone = (F.col("n_shingles") - F.size("shared")).alias("alone")
+    return sets.select("doc_id", "n_shingles", "sketch", alone)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity exactly."""
+    """The pairs (a, b) whose sets reach the similarity exactly; only likely pairs move whole sets."""
+    outlined = pairs.alias("pair").join(_outlines(sets).alias("a"), F.expr("pair.a = a.doc_id"))
+    outlined = outlined.join(_outlines(sets).alias("b"), F.expr("pair.b = b.doc_id")).where(_may_be_similar(percent))
+    likely = stored(outlined.select("pair.a", "pair.b"), "likely-pairs")
     of = lambda side: sets.select(
         F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("shared").alias(f"shared_{side}")
     )
-    both = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common", F.size(F.array_intersect("shared_a", "shared_b")))
+    both = likely.join(of("a"), "a").join(of("b"), "b").withColumn("common", F.size(F.array_intersect("shared_a", "shared_b")))
     return both.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")

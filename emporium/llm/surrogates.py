@@ -33,8 +33,10 @@ KINDS = {
     "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)",
     "phone": r"(?<!\w)\+\d{1,3}(?:[ .()-]{0,2}\d){7,12}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]{1,2}\d{3}[ .-]\d{4}(?!\w)",
     "number": r"(?<!\w)\d{13,19}(?!\w)|(?<!\w)\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}(?!\w)|(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
-    "name": r"\b(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?\x20\p{Lu}\p{L}+(?:\x20\p{Lu}\p{L}+)?",
+    "name": r"(?<!\w)(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?\x20\p{Lu}\p{L}+(?:\x20\p{Lu}\p{L}+)?",
 }
+#: What every text with personal data has: quick to search, so that few texts meet all patterns.
+SIGN = r"[0-9@]|(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?\x20"
 ANY = "(?U)" + "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 
 
@@ -44,7 +46,7 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     Row count and other columns stay; a null text stays null, with 0 replacements.
     """
     columns = [c for c in documents.columns if c != "n_replaced"]
-    personal = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    personal = F.coalesce(F.col("text").rlike(SIGN) & F.col("text").rlike(ANY), F.lit(False))
     # Only texts with personal data are sent through the join; all others stay where they are read.
     rest = documents.where(~personal).select(*columns, F.lit(0).alias("n_replaced"))
     texts = documents.where(personal).select(*columns, F.sha2("text", 256).alias("_blob"))
