@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from emporium.functions.text import _col
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def month_key(ts: Column | str) -> Column:
     """``yyyy-MM`` of a timestamp; null stays null."""
     return F.date_format(_col(ts), "yyyy-MM")
@@ -31,6 +28,11 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
     Two hours across midnight is 0 days and minus one hour is -1, unlike
     ``datediff`` (calendar days) or ``timestampdiff(DAY)`` (truncation).
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    day = F.lit(MICROS_PER_DAY)
-    return ((micros - F.pmod(micros, day)) / day).cast("int")
+    start, end = _col(start), _col(end)
+    earlier_in_day = _time_of_day(end) < _time_of_day(start)
+    return F.datediff(end, start) - earlier_in_day.cast("int")
+
+
+def _time_of_day(ts: Column) -> Column:
+    """Time since midnight on the wall clock, whatever zone the session is in."""
+    return ts - ts.cast("date").cast("timestamp_ntz")

@@ -43,8 +43,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 MONEY_TYPE = "decimal(18,2)"
-INT_BOUND = 2147483647
-LONG_BOUND = 9007199254740992  # largest magnitude a double holds exactly
+# Text of a whole number, perhaps with a point and zeros, and text whose value needs computing.
+WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+SCALED_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*[eE][+-]?[0-9]+|[.][0-9]+([eE][+-]?[0-9]+)?)$"
 
 
 def _checked_sql(name: str, pattern: str, cast: str) -> str:
@@ -52,11 +53,12 @@ def _checked_sql(name: str, pattern: str, cast: str) -> str:
     return f"CASE WHEN {text} RLIKE '{pattern}' THEN try_cast({text} AS {cast}) END"
 
 
-def _whole_sql(name: str, cast: str, bound: int) -> str:
-    value = _checked_sql(name, NUMBER_PATTERN, "DOUBLE")
+def _whole_sql(text: str, cast: str) -> str:
+    """A whole number of any size that the type holds, exact to the last digit; else null."""
+    scaled = f"try_cast({text} AS DECIMAL(38,18))"
     return (
-        f"CASE WHEN ({value}) = floor({value}) AND abs({value}) <= {bound} "
-        f"THEN try_cast({value} AS {cast}) END"
+        f"CASE WHEN {text} RLIKE '{WHOLE_PATTERN}' THEN try_cast(substring_index({text}, '.', 1) AS {cast}) "
+        f"WHEN {text} RLIKE '{SCALED_PATTERN}' AND {scaled} = floor({scaled}) THEN try_cast({scaled} AS {cast}) END"
     )
 
 
@@ -84,21 +86,23 @@ def parse_double(c: Column | str) -> Column:
     return _checked_col(c, NUMBER_PATTERN, "double")
 
 
-def _whole(c: Column | str, cast: str, bound: int) -> Column:
+def _whole(c: Column | str, cast: str) -> Column:
     if isinstance(c, str):
-        return F.expr(_whole_sql(c, cast, bound))
-    value = parse_double(c)
-    return F.when((value == F.floor(value)) & (F.abs(value) <= F.lit(bound)), value).try_cast(cast)
+        return F.expr(_whole_sql(strip_sql(c), cast))
+    text = F.btrim(c, F.lit(WHITESPACE))
+    scaled = F.when(text.rlike(SCALED_PATTERN), text).try_cast("decimal(38,18)")
+    whole = F.when(text.rlike(WHOLE_PATTERN), F.substring_index(text, ".", 1)).try_cast(cast)
+    return F.coalesce(whole, F.when(scaled == F.floor(scaled), scaled).try_cast(cast))
 
 
 def parse_int(c: Column | str) -> Column:
     """Int from decimal text holding a whole value (``4.0`` and ``1e3`` qualify)."""
-    return _whole(c, "int", INT_BOUND)
+    return _whole(c, "int")
 
 
 def parse_long(c: Column | str) -> Column:
     """Bigint from decimal text holding a whole value."""
-    return _whole(c, "bigint", LONG_BOUND)
+    return _whole(c, "bigint")
 
 
 def parse_money(c: Column | str) -> Column:

@@ -59,7 +59,17 @@ def spread_null_key(key: str, columns: list[str]) -> Column:
     keeps them unmatched, so the join's result is unchanged.
     """
     stand_in = F.concat(F.lit(NULL_KEY_PREFIX), F.xxhash64(*columns).cast("string"))
-    return F.coalesce(F.col(key), stand_in)
+    return F.coalesce(join_key(key), stand_in)
+
+
+def join_key(key: str) -> Column:
+    """``key`` in a form that no table is partitioned by yet.
+
+    A table reduced to one row per key is still partitioned by it, and a join on the key
+    itself would reuse that, so that the other side's hot keys could not be split. Computed
+    keys make Spark shuffle both sides, and adaptive execution then splits hot partitions.
+    """
+    return F.concat(F.lit("="), F.col(key))
 
 
 def order_line_totals(items: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def sales_by_category_detail(items: DataFrame, products: DataFrame) -> DataFrame
     let reports round the mean price exactly.
     """
     categories = products.select(
-        F.col("product_id").alias("_product_key"), "product_category_name_english"
+        join_key("product_id").alias("_product_key"), "product_category_name_english"
     )
     lines = (
         items.withColumn("_product_key", spread_null_key("product_id", items.columns))

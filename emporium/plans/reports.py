@@ -36,8 +36,9 @@ def in_order(report: DataFrame, *order) -> DataFrame:
 
     Its rows fit in one task, so they are sorted there; a global sort would
     sample and range-partition them first, an extra job for a handful of rows.
+    The aggregation before it stays parallel.
     """
-    return report.coalesce(1).orderBy(*order)
+    return report.repartition(1).orderBy(*order)
 
 
 def monthly_sales_from(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -126,11 +127,15 @@ def payment_methods_from(payments: DataFrame) -> DataFrame:
     return in_order(report, F.desc_nulls_first("total_payment_value"), F.asc_nulls_first("payment_type"))
 
 
+def with_customer_state(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows whose customer is known, with the customer's state."""
+    states = customers.select(marts.join_key("customer_id").alias("_customer_key"), "customer_state")
+    return rows.withColumn("_customer_key", marts.join_key("customer_id")).join(states, "_customer_key")
+
+
 def orders_by_state_from(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per customer state; orders without a known customer drop."""
-    matched = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id", "customer_state"), "customer_id"
-    )
+    matched = with_customer_state(orders.select("order_id", "customer_id"), customers)
     # order_id is unique in cleaned orders and customer_id in cleaned customers,
     # so each order appears at most once and counting ids counts distinct orders.
     report = matched.groupBy("customer_state").agg(F.count("order_id").alias("total_orders"))
@@ -145,9 +150,7 @@ def approx_orders_by_state_from(
     The sketch merges map-side, so no order id crosses the network; the
     estimate is within a few percent and exact-like for small counts.
     """
-    matched = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id", "customer_state"), "customer_id"
-    )
+    matched = with_customer_state(orders.select("order_id", "customer_id"), customers)
     return matched.groupBy("customer_state").agg(
         F.approx_count_distinct("order_id", relative_error).cast("double").alias(
             "total_orders_estimate"
@@ -162,9 +165,8 @@ def sales_by_state_from(orders: DataFrame, items: DataFrame, customers: DataFram
     move one row per order.
     """
     per_order = marts.order_line_totals(items)
-    states = (
-        per_order.join(orders.select("order_id", "customer_id"), "order_id")
-        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    states = with_customer_state(
+        per_order.join(orders.select("order_id", "customer_id"), "order_id"), customers
     )
     report = states.groupBy("customer_state").agg(
         F.count("order_id").alias("total_orders"),
@@ -216,12 +218,13 @@ def lowest_rated_categories_from(
     two on order_id gives each review's weight ``n_lines`` exactly, and only
     multiplies a review by the number of categories in its order.
     """
-    categories = products.select("product_id", "product_category_name_english").where(
-        F.col("product_category_name_english").isNotNull()
+    categories = products.where(F.col("product_category_name_english").isNotNull()).select(
+        marts.join_key("product_id").alias("_product_key"), "product_category_name_english"
     )
     lines = (
         items.where(F.col("order_id").isNotNull())
-        .join(categories, "product_id")
+        .withColumn("_product_key", marts.join_key("product_id"))
+        .join(categories, "_product_key")
         .groupBy("order_id", "product_category_name_english")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
