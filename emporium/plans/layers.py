@@ -81,11 +81,12 @@ class LazyTables(Mapping):
         return len(self._builders)
 
 
-def raw_tables(spark: SparkSession, folder: str) -> LazyTables:
+def raw_tables(spark: SparkSession, folder: str, *, fill_absent: bool = False) -> LazyTables:
     """The nine raw exports of ``folder`` under their Bronze names, with table order."""
-    return LazyTables(
-        {BRONZE_NAMES[name]: (lambda n=name: read_raw(spark, folder, n)) for name in RAW_COLUMNS}
-    )
+    return LazyTables({
+        BRONZE_NAMES[name]: (lambda n=name: read_raw(spark, folder, n, fill_absent=fill_absent))
+        for name in RAW_COLUMNS
+    })
 
 
 def silver_layer_plans(bronze: Mapping[str, DataFrame]) -> LazyTables:

@@ -20,16 +20,22 @@ from pyspark.sql import functions as F
 
 from emporium import __version__
 from emporium.plans import layers, quality
-from emporium.session import new_run_folder
+from emporium.session import new_run_folder, shared_root
 from emporium.sources.bronze import bronze_table, run_time_text
 from emporium.sources.publish import publish_jdbc, register_stored_tables
-from emporium.sources.storage import read_table, write_table
+from emporium.sources.storage import read_table, write_table, write_text
 from emporium.sources.tables import BRONZE_NAMES
 
 PROJECT = "marketplace-analytics"
 COUNT_SCHEMA = "table_name string, row_count bigint"
 LAYER_COUNT_SCHEMA = "layer string, table_name string, row_count bigint"
 
+#: Totals of an expectation suite that a failed basic suite kept from running.
+SKIPPED_SUITE = {
+    "suite": "expectations", "skipped": True,
+    "total_checks": None, "passed_checks": None, "failed_checks": None, "success": False,
+}
+
 TableWritten = Callable[[str, str, int], None]
 # Tables of one layer are independent, so their write jobs are submitted
 # together and Spark schedules their tasks side by side; small tables then
@@ -114,14 +120,19 @@ def ingest_bronze(
 def _write_all(plans: dict[str, DataFrame], root: str, layer: str, on_written: TableWritten) -> dict[str, int]:
     """Write every plan of a layer; return rows written per table, in plan order.
 
-    The first failure propagates once the writes already running have ended.
+    The first failure cancels the writes that still wait, and propagates once those
+    already running have ended.
     """
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = {name: pool.submit(write_table, df, root, name) for name, df in plans.items()}
         counts = {}
-        for name, future in futures.items():
-            counts[name] = future.result()
-            on_written(layer, name, counts[name])
+        try:
+            for name, future in futures.items():
+                counts[name] = future.result()
+                on_written(layer, name, counts[name])
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise
     return counts
 
 
@@ -156,7 +167,7 @@ def run_suite(
     """Collect a suite's result rows (a few dozen), write its report, return totals."""
     rows = results.collect()
     totals = quality.totals_of(rows, passed_field, suite)
-    return quality.write_suite_report(rows, totals, report_path)
+    return quality.write_suite_report(results.sparkSession, rows, totals, report_path)
 
 
 def quality_gate(spark: SparkSession, lake: Lake, result: RunResult) -> None:
@@ -171,6 +182,7 @@ def quality_gate(spark: SparkSession, lake: Lake, result: RunResult) -> None:
     )
     result.suites["basic_checks"] = basic
     if not basic["success"]:
+        result.suites["expectations"] = dict(SKIPPED_SUITE)
         raise quality.QualityGateError(f"basic checks failed: {basic['failed_checks']}")
     expectations = run_suite(
         quality.run_expectation_suite(tables), "expectations", "success",
@@ -200,11 +212,9 @@ def run_report(result: RunResult) -> dict:
     }
 
 
-def write_run_report(result: RunResult, lake: Lake) -> str:
+def write_run_report(spark: SparkSession, result: RunResult, lake: Lake) -> str:
     path = os.path.join(lake.reports, "execution_report.json")
-    os.makedirs(lake.reports, exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(run_report(result), fh, indent=2, default=str)
+    write_text(spark, path, json.dumps(run_report(result), indent=2, default=str))
     return path
 
 
@@ -219,14 +229,18 @@ def run_full_refresh(
     on_written: TableWritten = _noop,
     raise_on_failure: bool = True,
     files: dict[str, str] | None = None,
+    database_folder: str | None = None,
 ) -> RunResult:
     """Bronze, Silver, Gold, both suites, run report and publishing, in order.
 
     Tables go to ``lake.for_run(run_time)`` (see ``RunResult.lake``). Publishing (a catalog ``database`` and/or ``jdbc`` options with ``url`` and
     ``schema``) happens only after both suites pass. The run report is written
-    last, also when a stage fails, with a status derived from the stages.
+    last, also when a stage fails, with a status derived from the stages. A new
+    database is created in ``database_folder``, by default the lake's root, outside
+    the folders of single runs.
     """
     result = RunResult(run_time=run_time or run_time_text())
+    database_folder = database_folder or lake.root
     lake = lake.for_run(result.run_time)
     result.lake = lake
     stage = "bronze"
@@ -244,7 +258,7 @@ def run_full_refresh(
         gold = {n: read_table(spark, lake.gold, n) for n in layers.GOLD_TABLES}
         if database:
             register_stored_tables(
-                spark, gold_locations(lake), database, os.path.join(lake.root, f"{database}.db")
+                spark, gold_locations(lake), database, os.path.join(database_folder, f"{database}.db")
             )
             result.published.update({n: result.counts["gold"][n] for n in gold})
         if jdbc:
@@ -257,11 +271,11 @@ def run_full_refresh(
         result.status = "failed"
         result.failed_stage = stage
         result.error = f"{type(exc).__name__}: {exc}"
-        write_run_report(result, lake)
+        write_run_report(spark, result, lake)
         if raise_on_failure:
             raise
         return result
-    write_run_report(result, lake)
+    write_run_report(spark, result, lake)
     return result
 
 
@@ -323,10 +337,11 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh_run(spark: SparkSession, folder: str, database: str = "marketplace_gold") -> DataFrame:
     """The main entry point; returns rows per (layer, table) and one row per suite and stage."""
     lake = _lake(spark, "refresh")
-    result = run_full_refresh(spark, folder, lake, database=database, raise_on_failure=False)
+    result = run_full_refresh(spark, folder, lake, database=database, raise_on_failure=False,
+                              database_folder=shared_root(spark))
     rows = [(layer, t, n, "written") for layer, tables in result.counts.items() for t, n in tables.items()]
-    rows += [("quality", s, v["failed_checks"], "passed" if v["success"] else "failed")
-             for s, v in result.suites.items()]
+    outcome = lambda suite: "skipped" if suite.get("skipped") else "passed" if suite["success"] else "failed"
+    rows += [("quality", s, v["failed_checks"], outcome(v)) for s, v in result.suites.items()]
     rows += [("publish", t, n, "published") for t, n in result.published.items()]
     rows.append(("run", result.failed_stage or "all", None, result.status))
     return spark.createDataFrame(
@@ -348,7 +363,7 @@ def serving_tables(spark: SparkSession, folder: str, database: str = "marketplac
     build_silver(spark, lake)
     build_gold(spark, lake)
     return register_stored_tables(
-        spark, gold_locations(lake), database, os.path.join(lake.root, f"{database}.db")
+        spark, gold_locations(lake), database, os.path.join(shared_root(spark), f"{database}.db")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import layers
 from emporium.session import new_run_folder
+from emporium.sources.storage import write_text
 from emporium.sources.tables import BRONZE_NAMES, RAW_COLUMNS, read_raw
 
 CHECK_COLUMNS = ("layer", "table_name", "check_name", "passed", "details")
@@ -375,11 +376,10 @@ def suite_totals(results: DataFrame, suite: str, passed_column: str) -> DataFram
     )
 
 
-def write_suite_report(rows: list, totals: dict, path: str) -> dict:
+def write_suite_report(spark: SparkSession, rows: list, totals: dict, path: str) -> dict:
     """Write a suite's collected result rows (a few dozen) and totals as JSON to ``path``."""
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump({"summary": totals, "results": [r.asDict() for r in rows]}, fh, indent=2, default=str)
+    report = {"summary": totals, "results": [r.asDict() for r in rows]}
+    write_text(spark, path, json.dumps(report, indent=2, default=str))
     return totals
 
 
@@ -398,11 +398,37 @@ def totals_of(results_rows: list, passed_field: str, suite: str) -> dict:
 # --- queries over a folder of raw exports ------------------------------------------------
 
 
+#: The Silver table that each Gold dimension and fact takes its columns from.
+GOLD_SOURCES = {
+    "dim_customers": "customers",
+    "dim_products": "products",
+    "dim_sellers": "sellers",
+    "fact_orders": "orders",
+    "fact_order_items": "order_items",
+    "fact_payments": "order_payments",
+    "fact_reviews": "order_reviews",
+    "fact_delivery": "orders",
+}
+
+
 def _tables(spark: SparkSession, folder: str) -> layers.LazyTables:
-    silver_tables = layers.silver_from_folder(spark, folder)
+    """Silver and Gold plans, each without the columns that its raw export lacks.
+
+    The exports are read with nulls for such columns, so that all tables can be built and
+    only the rules on those columns fail.
+    """
+    raw_names = {bronze: raw for raw, bronze in BRONZE_NAMES.items()}
+    silver_tables = layers.silver_layer_plans(layers.raw_tables(spark, folder, fill_absent=True))
     gold_tables = layers.gold_layer_plans(silver_tables)
-    builders: dict = {("silver", k): (lambda k=k: silver_tables[k]) for k in silver_tables}
-    builders.update({("gold", k): (lambda k=k: gold_tables[k]) for k in gold_tables})
+
+    def find_absent(source: str) -> list[str]:
+        found = spark.read.parquet(f"{folder}/{raw_names[source]}.parquet").columns
+        return [c for c in RAW_COLUMNS[raw_names[source]] if c not in found]
+
+    absent = layers.LazyTables({source: (lambda s=source: find_absent(s)) for source in silver_tables})
+    builders: dict = {("silver", k): (lambda k=k: silver_tables[k].drop(*absent[k])) for k in silver_tables}
+    builders |= {("gold", k): (lambda k=k: gold_tables[k]) for k in gold_tables}
+    builders |= {("gold", k): (lambda k=k, s=s: gold_tables[k].drop(*absent[s])) for k, s in GOLD_SOURCES.items()}
     return layers.LazyTables(builders)
 
 
@@ -418,12 +444,12 @@ def check_not_empty(spark: SparkSession, folder: str, layer: str = "landing") ->
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned tables carry the columns the rules require (schema only, no scan)."""
-    silver_tables = layers.silver_from_folder(spark, folder)
+    tables = _tables(spark, folder)
     rows = []
     for (layer, table), cols in REQUIRED_COLUMNS.items():
         if layer != "silver":
             continue
-        missing = [c for c in cols if c not in silver_tables[table].columns]
+        missing = [c for c in cols if c not in tables[(layer, table)].columns]
         rows.append((layer, table, "required_columns", not missing,
                      f"missing_columns={missing}" if missing else "ok"))
     return spark.createDataFrame(rows, CHECK_SCHEMA)
@@ -484,7 +510,7 @@ def _reported(spark: SparkSession, results: DataFrame, suite: str, passed: str,
     """Run a suite once, write its report with totals, and return its rows and totals."""
     rows = results.collect()
     totals = totals_of(rows, passed, suite)
-    write_suite_report(rows, totals, os.path.join(folder, f"{suite}.json"))
+    write_suite_report(spark, rows, totals, os.path.join(folder, f"{suite}.json"))
     return spark.createDataFrame(rows, schema), totals
 
 
@@ -527,7 +553,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
         ("expectations", "success", EXPECTATION_COLUMNS),
     ):
         rows = [Row(**{c: r[c] for c in columns}) for r in both if r["_suite"] == suite]
-        totals.append(write_suite_report(rows, totals_of(rows, passed, suite),
+        totals.append(write_suite_report(spark, rows, totals_of(rows, passed, suite),
                                          os.path.join(reports, f"{suite}.json")))
     return spark.createDataFrame(
         [(t["suite"], t["total_checks"], t["passed_checks"], t["failed_checks"], t["success"])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 JDBC_BATCH_ROWS = 5000
 
@@ -56,38 +57,51 @@ def publish_jdbc(
 ) -> dict[str, int]:
     """Replace ``schema.<table>`` for every table through JDBC; return rows written.
 
-    Spark's JDBC writer commits per partition, so the set is published in two
-    phases: every table is first written in full to a staging name
-    (``<table>__staging``); only when all staging writes succeeded are the
-    final tables replaced from staging. A failure while staging leaves the
-    published tables untouched. Rows are inserted in batches of
-    ``batch_size``; ``num_partitions`` caps concurrent connections.
+    Spark's JDBC writer commits per partition, so every table is first written in full to a
+    staging name (``<table>__staging``). One transaction then puts all of them in place of the
+    published tables, for which the database must allow renames in transactions. A failure at
+    any point leaves the published tables as they were. The schema is created if absent. Rows
+    are inserted in batches of ``batch_size``; ``num_partitions`` caps concurrent connections.
     """
     props = dict(properties or {})
-    counts: dict[str, int] = {}
-
-    def write(df: DataFrame, target: str) -> None:
-        writer = df.write.format("jdbc").mode("overwrite").option("url", url)
-        writer = writer.option("dbtable", target).option("batchsize", batch_size)
-        # Every connection first makes sure the schema exists.
-        writer = writer.option("sessionInitStatement", f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    spark = next(iter(tables.values())).sparkSession
+    _execute(spark, url, props, [f"CREATE SCHEMA IF NOT EXISTS {schema}"])
+    counts = {}
+    for name, df in tables.items():
+        observed = Observation()
+        writer = df.observe(observed, F.count("*").alias("rows")).write.format("jdbc").mode("overwrite")
+        writer = writer.options(**props, url=url, dbtable=f"{schema}.{name}__staging", batchsize=batch_size)
         if num_partitions:
             writer = writer.option("numPartitions", num_partitions)
-        for k, v in props.items():
-            writer = writer.option(k, v)
         writer.save()
-
-    staged = {}
-    for name, df in tables.items():
-        staging = f"{schema}.{name}__staging"
-        write(df, staging)
-        staged[name] = staging
-    spark = next(iter(tables.values())).sparkSession
-    for name, staging in staged.items():
-        reader = spark.read.format("jdbc").option("url", url).option("dbtable", staging)
-        for k, v in props.items():
-            reader = reader.option(k, v)
-        final = reader.load()
-        write(final, f"{schema}.{name}")
-        counts[name] = final.count()
+        counts[name] = observed.get["rows"]
+    swap = [
+        statement
+        for name in tables
+        for statement in (
+            f"DROP TABLE IF EXISTS {schema}.{name}",
+            f"ALTER TABLE {schema}.{name}__staging RENAME TO {name}",
+        )
+    ]
+    _execute(spark, url, props, swap)
     return counts
+
+
+def _execute(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str]) -> None:
+    """Run statements over one plain connection, in one transaction.
+
+    The database's JDBC driver must be on the class path that Spark starts with.
+    """
+    jvm = spark._jvm
+    login = jvm.java.util.Properties()
+    for key, value in properties.items():
+        login.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, login)
+    try:
+        connection.setAutoCommit(False)
+        for statement in statements:
+            connection.createStatement().execute(statement)
+        connection.commit()
+    finally:
+        # Closing without a commit rolls the statements back.
+        connection.close()

@@ -1,10 +1,14 @@
-"""Layer storage: one Parquet folder per table, replaced whole on every run."""
+"""Layer storage: one Parquet folder per table, replaced whole on every run; reports beside them.
+
+Every path goes through Spark's file systems, so a layer can lie on any storage that Spark reaches.
+"""
 
 from __future__ import annotations
 
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,20 @@ def write_table(df: DataFrame, layer_root: str, name: str) -> int:
 def read_table(spark: SparkSession, layer_root: str, name: str) -> DataFrame:
     """Read table ``name`` of a layer; a table that was never written fails."""
     path = table_path(layer_root, name)
-    if not os.path.isdir(path) and "://" not in path:
-        raise MissingLayerTableError(path)
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A stopped write leaves a folder without any data file, and so without a schema.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise MissingLayerTableError(path) from error
+        raise
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, such as a report, where Spark keeps its tables."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()

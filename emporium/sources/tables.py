@@ -100,6 +100,10 @@ ORDER_COLUMNS = (SOURCE_FILE, SOURCE_OFFSET, SOURCE_ROW)
 LINEAGE_COLUMNS = (SOURCE_FILE, INGESTION_TIME, SOURCE_OFFSET, SOURCE_ROW)
 
 
+class MissingColumnsError(ValueError):
+    """A raw export lacks columns that every step after it relies on."""
+
+
 def table_order() -> list[Column]:
     """Sort keys that put rows back in table order."""
     return [F.col(c) for c in ORDER_COLUMNS]
@@ -137,17 +141,21 @@ def as_text(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
-def read_raw(spark: SparkSession, folder: str, name: str, *, positions: bool = True) -> DataFrame:
+def read_raw(
+    spark: SparkSession, folder: str, name: str, *, positions: bool = True, fill_absent: bool = False
+) -> DataFrame:
     """Read one raw export stored as Parquet at ``folder/name.parquet``.
 
     Columns come back as text in export order; with ``positions`` the three
-    position columns follow.
+    position columns follow. A column that the file lacks fails the read, or
+    with ``fill_absent`` holds nulls.
     """
     columns = RAW_COLUMNS[name]
-    # Every export column is text, so the schema is known and no file footer
-    # has to be read to plan the scan.
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    absent = [c for c in columns if c not in df.columns]
+    if absent and not fill_absent:
+        raise MissingColumnsError(f"{name} lacks the columns {absent}")
+    df = df.withColumns({c: F.lit(None) for c in absent}) if absent else df
     if positions:
         df = with_parquet_position(df)
         return df.select(*[F.col(c).cast("string").alias(c) for c in columns], *ORDER_COLUMNS)

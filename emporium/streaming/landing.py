@@ -1,51 +1,25 @@
 """Stream export files from a landing folder into a Bronze table.
 
-Each new file is read once, all columns as text, and appended to the Bronze
-Parquet table with its base name and the micro-batch's UTC time. The file
-source and the Parquet sink keep their progress in the checkpoint folder, so
-a stopped stream resumes with the next unread file and never writes a file's
-rows twice.
+The stream follows the files of the folder, not their rows: each micro-batch is a list of
+new files, which are then read just as batch Bronze reads them (columns by header name,
+null tokens, table order). A batch replaces its own folder of the Bronze table, so one that
+is repeated after a stop leaves every row once.
 """
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emporium.sources.tables import INGESTION_TIME, SOURCE_FILE
-
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+from emporium.sources.bronze import read_landing, run_time_text, with_lineage
 
-
-def utc_batch_time(spark: SparkSession):
-    """The micro-batch time as ISO-8601 UTC text."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    local = F.current_timestamp().cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(F.lit(zone), F.lit("UTC"), local), ISO_UTC)
-
-
-def landing_stream(
-    spark: SparkSession,
-    landing: str,
-    columns: tuple[str, ...] | list[str],
-    fmt: str = "parquet",
-    files_per_batch: int = 100,
-) -> DataFrame:
-    """Streaming rows of the export files in ``landing``: text columns plus lineage."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if fmt == "csv":
-        reader = (
-            reader.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        )
-    df = reader.load(landing)
-    return df.select(
-        *[F.col(c) for c in columns],
-        F.col("_metadata.file_name").alias(SOURCE_FILE),
-        utc_batch_time(spark).alias(INGESTION_TIME),
-    )
+#: Column that a Bronze table gains from the folders of its batches.
+BATCH = "landing_batch"
+#: What Spark tells about a file; `content` is never read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_landing_ingest(
@@ -57,23 +31,30 @@ def start_landing_ingest(
     fmt: str = "parquet",
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_batch: int = 50,
 ) -> StreamingQuery:
     """Start appending new landing files to the Bronze table at ``bronze_table``.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it polls on ``processing_time``.
     """
-    writer = (
-        landing_stream(spark, landing, columns, fmt)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        # At most files_per_batch short rows. Files are read one by one, as their headers may differ.
+        paths = [row.path for row in batch.select("path").collect()]
+        if paths:
+            files = [read_landing(spark, path, tuple(columns), fmt, multiline=True) for path in paths]
+            rows = with_lineage(reduce(DataFrame.union, files), run_time_text())
+            rows.write.mode("overwrite").parquet(os.path.join(bronze_table, f"{BATCH}={batch_id}"))
+
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    files = files.option("maxFilesPerTrigger", files_per_batch).load(landing)
+    writer = files.select("path").writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(bronze_table)
+    return writer.start()
 
 
 def ingest_available(
@@ -89,3 +70,8 @@ def ingest_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def landed_rows(spark: SparkSession, bronze_table: str) -> DataFrame:
+    """The rows of a streamed Bronze table, with the same columns as one landed in batch."""
+    return spark.read.parquet(bronze_table).drop(BATCH)

@@ -4,8 +4,8 @@ import tempfile
 
 import pytest
 
-from emporium.plans import layers, pipeline, quality, star
-from emporium.sources.tables import BRONZE_NAMES
+from emporium.plans import layers, pipeline, star
+from emporium.sources.tables import BRONZE_NAMES, RAW_COLUMNS
 from tests.helpers import spark_rows
 
 
@@ -29,6 +29,7 @@ def test_full_refresh_writes_layers_and_report(spark, odd):
     assert os.path.exists(os.path.join(lake.reports, "basic_checks.json"))
     assert not os.path.exists(os.path.join(lake.reports, "expectations.json"))
     assert result.published == {}
+    assert report["quality"]["expectations"]["skipped"] and report["quality"]["expectations"]["success"] is False
 
 
 def test_stored_gold_equals_direct_plans(spark, odd):
@@ -61,15 +62,43 @@ def test_rerun_after_stop_gives_same_tables(spark, odd):
         assert spark_rows(a) == spark_rows(b)
 
 
-def test_passing_gate_publishes_to_catalog(spark, odd):
-    lake = _lake()
-    t = "2027-01-01T00:00:00.000000+00:00"
-    pipeline.ingest_bronze(spark, odd, lake, t)
-    pipeline.build_silver(spark, lake)
-    pipeline.build_gold(spark, lake)
-    relaxed = pipeline.RunResult(run_time=t)
-    with pytest.raises(quality.QualityGateError):
-        pipeline.quality_gate(spark, lake, relaxed)
+#: One clean row for each export, made up for the test.
+CLEAN = {
+    "purchases": ("o1", "c1", "delivered", *["2017-05-01 10:00:00"] * 4, "2017-05-09 00:00:00"),
+    "order_items": ("o1", "1", "p1", "s1", "2017-05-03 00:00:00", "10.00", "2.50"),
+    "order_payments": ("o1", "1", "boleto", "1", "12.50"),
+    "order_reviews": ("r1", "o1", "5", None, None, "2017-05-10 00:00:00", "2017-05-11 00:00:00"),
+    "customers": ("c1", "person", "01001", "recife", "PE"),
+    "geolocation": ("01001", "-8.05", "-34.9", "recife", "PE"),
+    "products": ("p1", "brinquedos", *["1"] * 7),
+    "sellers": ("s1", "01001", "recife", "PE"),
+    "category_translation": ("brinquedos", "toys"),
+}
+
+
+def _clean_landing(spark):
+    landing = tempfile.mkdtemp(prefix="landing-clean-")
+    for name, row in CLEAN.items():
+        schema = ", ".join(f"{c} string" for c in RAW_COLUMNS[name])
+        spark.createDataFrame([row], schema).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    return landing
+
+
+def test_only_runs_that_pass_the_gate_publish(spark, odd):
+    root = pipeline.Lake("file:" + _lake().root)
+    passed = pipeline.run_full_refresh(spark, _clean_landing(spark), root, database="gate_test")
+    assert passed.status == "success" and set(passed.published) == set(layers.GOLD_TABLES)
+    assert {s: (v["total_checks"], v["success"]) for s, v in passed.suites.items()} == {
+        "basic_checks": (47, True), "expectations": (27, True)}
+    assert [r.order_id for r in spark.table("gate_test.fact_orders").collect()] == ["o1"]
+    failed = pipeline.run_full_refresh(spark, odd, root, database="gate_test", raise_on_failure=False)
+    assert failed.status == "failed" and failed.published == {}
+    assert [r.order_id for r in spark.table("gate_test.fact_orders").collect()] == ["o1"]
+    # Reports lie beside the tables, also under a root with a scheme.
+    assert os.path.exists(os.path.join(failed.lake.reports.removeprefix("file:"), "execution_report.json"))
+
+
+def test_serving_tables_are_listed(spark, odd):
     listed = pipeline.serving_tables(spark, odd, database="serving_test")
     assert {r.table_name for r in listed.collect()} == set(layers.GOLD_TABLES)
     assert spark.table("serving_test.fact_orders").count() == star.fact_orders(spark, odd).count()
@@ -98,8 +127,6 @@ def test_sample_run_counts(spark, odd):
 
 
 def test_csv_landing_gives_the_same_gold_as_parquet(spark, odd):
-    from emporium.sources.tables import RAW_COLUMNS
-
     landing = tempfile.mkdtemp(prefix="landing-")
     for name in RAW_COLUMNS:
         (spark.read.parquet(f"{odd}/{name}.parquet").coalesce(1).write

@@ -1,6 +1,9 @@
+import tempfile
+
 import pytest
 
 from emporium.plans import quality, star
+from emporium.sources.tables import RAW_COLUMNS, MissingColumnsError
 from tests.helpers import duck_rows
 
 
@@ -100,6 +103,33 @@ def test_value_checks_count_like_sql(spark, sf001, duck_sf001):
     assert len(req) == 7 and all(r.passed and r.details == "ok" for r in req)
 
 
+@pytest.fixture(scope="module")
+def incomplete(spark, odd):
+    """The odd exports, with one column gone from customers and one from order_items."""
+    gone = {"customers": "customer_unique_id", "order_items": "price"}
+    folder = tempfile.mkdtemp(prefix="incomplete-")
+    for name in RAW_COLUMNS:
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        table.drop(gone.get(name, "")).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_missing_columns_are_named(spark, incomplete):
+    found = {r.table_name: (r.passed, r.details) for r in quality.check_required_columns(spark, incomplete).collect()}
+    assert found["customers"] == (False, "missing_columns=['customer_unique_id']")
+    assert found["order_items"] == (False, "missing_columns=['price']")
+    assert found["orders"] == (True, "ok")
+    suite = quality.quality_basic_suite(spark, incomplete).where("check_name = 'required_columns' AND NOT passed")
+    assert {("silver", "customers"), ("silver", "order_items"), ("gold", "fact_order_items")} <= {(r.layer, r.table_name) for r in suite.collect()}
+    errors = quality.quality_expectation_suite(spark, incomplete).where("error IS NOT NULL").collect()
+    assert [(r.table_name, r.column_name, r.success) for r in errors] == [("fact_order_items", "price", False)]
+
+
+def test_other_queries_fail_on_missing_columns(spark, incomplete):
+    with pytest.raises(MissingColumnsError, match="customer_unique_id"):
+        star.dim_customers(spark, incomplete)
+
+
 SQL_CASES = [
     (quality.check_not_empty, quality.CHECK_NOT_EMPTY_SQL),
     (quality.check_no_nulls, quality.CHECK_NO_NULLS_SQL),
@@ -120,8 +150,6 @@ def test_checks_match_sql(spark, odd, duck_odd, query, sql):
 
 
 def test_basic_suite_reads_each_stored_table_once(spark, odd):
-    import tempfile
-
     from emporium.plans import pipeline
 
     lake = pipeline.Lake(tempfile.mkdtemp(prefix="lake-"))

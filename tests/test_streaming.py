@@ -3,7 +3,10 @@
 import os
 import tempfile
 
-from emporium.streaming.landing import ingest_available
+from emporium.plans import silver, star
+from emporium.sources.tables import RAW_COLUMNS
+from emporium.streaming.landing import ingest_available, landed_rows
+from tests.helpers import spark_rows
 
 COLUMNS = ("order_id", "order_status")
 
@@ -33,3 +36,18 @@ def test_csv_files_are_ingested_once_across_restarts(spark):
         ("o2", 'say "hi"', "orders_2.csv"),
         ("o3", " shipped ", "orders_2.csv"),
     ]
+
+
+def test_reordered_headers_lead_to_the_same_silver_orders(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-silver-")
+    landing, bronze, checkpoint = (os.path.join(root, p) for p in ("landing", "bronze", "checkpoint"))
+    os.makedirs(landing)
+    columns = RAW_COLUMNS["purchases"]
+    rows = spark.read.parquet(f"{odd}/purchases.parquet").select(*columns).toPandas()
+    half = len(rows) // 2
+    _land(landing, "purchases_1.csv", rows[:half].to_csv(index=False, na_rep="NA"))
+    ingest_available(spark, landing, bronze, checkpoint, columns, fmt="csv")
+    _land(landing, "purchases_2.csv", rows[half:][list(reversed(columns))].to_csv(index=False))
+    ingest_available(spark, landing, bronze, checkpoint, columns, fmt="csv")
+    streamed = silver.clean_orders(landed_rows(spark, bronze)).select(*silver.ORDERS_COLUMNS)
+    assert spark_rows(streamed) == spark_rows(star.gold_orders(spark, odd).select(*silver.ORDERS_COLUMNS))
