@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import components
-from emporium.llm.shared_shingles import SKETCH_BITS, shared_in_sets, shared_in_texts
+from emporium.llm.shared_shingles import SKETCH_BITS, set_marks, shared_shingles
 from emporium.llm.stored import stored
 
 #: Sets of more shingles than this are never small; their subsets would outnumber any list.
@@ -35,22 +35,21 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     Texts without words link with nothing. Rows that repeat a doc_id are joined with each
     other's groups; rows without a doc_id are left out. Other columns are ignored.
     """
-    sets = stored(shared_in_texts(documents, width, percent), "shingle-sets")
-    classes = (
-        sets.where("shared IS NOT NULL")
-        .groupBy("n_shingles", "mark")
-        .agg(F.min("doc_id").alias("first_id"))
-    )
+    documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    marks = stored(set_marks(documents, width), "set-marks")
+    classes = marks.where("n_shingles > 0").groupBy("n_shingles", "mark").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "equal-sets")
-    first = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "mark")
-    able = sets.where("shared IS NOT NULL").select("doc_id", "n_shingles", "mark", "shared")
-    one_each = able.join(first, ["doc_id", "n_shingles", "mark"], "left_semi")
-    different = stored(shared_in_sets(one_each, percent).where("shared IS NOT NULL"), "different-sets")
+    # Sorted, a task that is repeated after a lost executor packs the same documents into each block.
+    first = classes.select(F.col("first_id").alias("doc_id")).hint("shuffle_hash")
+    n_shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    one_each = documents.join(first, "doc_id", "left_semi").sortWithinPartitions("doc_id", "text")
+    sets = shared_shingles(one_each, width, percent, n_shingles)
+    different = stored(sets.where("shared IS NOT NULL"), "different-sets")
     groups = components(linked_sets(different, percent))
     groups = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "n_shingles", "mark", F.coalesce("component", "first_id").alias("group_id")
     )
-    return sets.select("doc_id", "n_shingles", "mark").join(stored(groups, "groups"), ["n_shingles", "mark"], "left").select(
+    return marks.join(stored(groups, "groups"), ["n_shingles", "mark"], "left").select(
         "doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id")
     )
 

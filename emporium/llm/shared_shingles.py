@@ -8,24 +8,21 @@ document has return to their block. Buckets grow in number with the corpus, not
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from emporium.llm.wordhash import WordHasher, distinct, mix, shingles
 
-#: A block holds about so much text or so many shingles, and documents that two bytes can number.
+#: A block holds about so much text, and documents that two bytes can number.
 BLOCK_BYTES = 4 << 20
-BLOCK_SHINGLES = 1 << 20
 BLOCK_ROWS = 50_000
-#: Bytes of text, or shingles, for each bucket.
-BUCKET_BYTES = 12 << 20
+#: Shingles for each bucket.
 BUCKET_SHINGLES = 2 << 20
 #: Bits of a set's parity sketch.
 SKETCH_BITS = 1024
@@ -42,44 +39,33 @@ _SETS = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("mark", pa.int64())]
     + [(name, _LONGS) for name in ("shared", "holders", "sketch")]
 )
+_MARKS = pa.schema([(name, pa.int64()) for name in ("doc_id", "n_shingles", "mark")])
 
-#: Ids, set sizes, set hashes, how many shingles follow for each, and the shingles.
-Sets = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+#: Ids, set sizes, set hashes, and the shingles of one set after the other.
+Sets = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def shared_in_texts(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Shared shingles of (doc_id, text); see `_shared`. A null text has no shingles."""
-    documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-    def read(batch: pa.RecordBatch) -> Iterator[Sets]:
-        hasher = WordHasher()
-        texts = batch.column(1).cast(pa.large_string()).fill_null("")
-        ids = batch.column(0).to_numpy()
-        for first, last in _parts(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
-            found, bounds = shingles(*hasher.words(texts[first:last]), width)
-            sets = [distinct(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            marks = np.array([np.bitwise_xor.reduce(mix(x)) for x in sets], dtype=np.uint64)
-            sizes = np.array([len(x) for x in sets], dtype=np.int64)
-            yield ids[first:last], sizes, marks, sizes, np.concatenate(sets)
-
-    return _shared(documents, read, size // BUCKET_BYTES + 1, percent)
+def set_marks(documents: DataFrame, width: int) -> DataFrame:
+    """(doc_id, n_shingles, mark) of documents (doc_id, text); equal sets have equal marks."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, sizes, marks, _ in _sets(batch, width):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, sizes, marks.view(np.int64))], schema=_MARKS)
 
-def shared_in_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """The same for rows of an earlier result; shingles that it left out stay left out."""
-    sets = sets.select("doc_id", "n_shingles", "mark", "shared")
-    size = sets.agg(F.sum(F.size("shared"))).first()[0] or 0
+    return documents.select("doc_id", "text").mapInArrow(read, from_arrow_schema(_MARKS))
 
-    def read(batch: pa.RecordBatch) -> Iterator[Sets]:
-        ids, sizes, marks = (batch.column(i).to_numpy() for i in range(3))
-        sets = batch.column(3)
-        lengths = pc.list_value_length(sets).to_numpy().astype(np.int64)
-        for first, last in _parts(lengths, BLOCK_SHINGLES):
-            found = sets[first:last].flatten().to_numpy().view(np.uint64)
-            yield ids[first:last], sizes[first:last], marks[first:last], lengths[first:last], found
 
-    return _shared(sets, read, size // BUCKET_SHINGLES + 1, percent)
+def _sets(batch: pa.RecordBatch, width: int) -> Iterator[Sets]:
+    """The shingle sets of (doc_id, text), block by block; a null text has no shingles."""
+    hasher = WordHasher()
+    texts = batch.column(1).cast(pa.large_string()).fill_null("")
+    ids = batch.column(0).to_numpy()
+    for first, last in _parts(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+        found, bounds = shingles(*hasher.words(texts[first:last]), width)
+        sets = [distinct(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        marks = np.array([np.bitwise_xor.reduce(mix(x)) for x in sets], dtype=np.uint64)
+        yield ids[first:last], np.array([len(x) for x in sets], dtype=np.int64), marks, np.concatenate(sets)
 
 
 def _parts(weights: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -92,11 +78,11 @@ def _parts(weights: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _shared(
-    documents: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Sets]], n_buckets: int, percent: int
-) -> DataFrame:
-    """(doc_id, n_shingles, mark, shared, holders, sketch), one row per document.
+def shared_shingles(documents: DataFrame, width: int, percent: int, n_shingles: int) -> DataFrame:
+    """(doc_id, n_shingles, mark, shared, holders, sketch), one row per document (doc_id, text).
 
+    The argument `n_shingles` is about how many shingles all documents have together. Rows must
+    come in the same order when a task is repeated, as a block is known by its place.
     `shared` holds the shingles that other documents have too, those with the fewest
     holders first, and `holders` their numbers of documents. Both, and the sketch, are
     null where less than `percent` of the document's shingles are shared: no other set
@@ -104,12 +90,13 @@ def _shared(
     says whether the shared shingles that fall on it are odd in number, so two sketches
     differ in at most as many bits as their sets differ in shared shingles.
     """
+    n_buckets = n_shingles // BUCKET_SHINGLES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for ids, sizes, marks, lengths, found in read(batch):
-                number = np.repeat(np.arange(len(ids), dtype=np.uint16), lengths)
+            for ids, sizes, marks, found in _sets(batch, width):
+                number = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
                 bucket = (found >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
                 order = np.argsort(bucket.astype(np.uint16) if n_buckets < 65536 else bucket, kind="stable")
                 found, number, bucket = found[order], number[order], bucket[order]
@@ -176,6 +163,6 @@ def _shared(
             arrays.append(pa.ListArray.from_arrays(offsets, values, mask=pa.array(~able)))
         return pa.Table.from_arrays(arrays, schema=_SETS)
 
-    packed = documents.mapInArrow(pack, from_arrow_schema(_PACKED))
+    packed = documents.select("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PACKED))
     counted = packed.groupBy("bucket").applyInArrow(count, from_arrow_schema(_COUNTED))
     return counted.groupBy("block").applyInArrow(gather, from_arrow_schema(_SETS))
