@@ -1,9 +1,9 @@
 """Dashboard measures over the Gold facts.
 
-Every measure aggregates its own fact at the fact's grain; results are only
-then put side by side (by month, or as one row), so no fact multiplies the
-rows of another. Side-by-side placement is a union of small aggregates
-followed by a group on the month, never a join of facts.
+Every measure aggregates the rows of its own fact; no fact multiplies the rows
+of another, as facts are stacked and never joined with each other. Results are
+put side by side (by month, or as one row) by a union of small aggregates
+followed by a group on the month.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.calendar import month_key
 from emporium.functions.rounding import ratio
-from emporium.operators.period import DEFAULT_FROM, DEFAULT_TO, orders_in_period, restrict_to_period
+from emporium.operators.period import DEFAULT_FROM, DEFAULT_TO, in_period, restrict_to_period
 from emporium.plans import marts, silver, star
 from emporium.sources.tables import read_raw
 
@@ -72,8 +73,9 @@ MEASURES: dict[str, Measure | Derived] = {
     "low_score_reviews": Measure("reviews", lambda: F.count_if(F.col("review_score") <= 2), count=True),
     "high_score_reviews": Measure("reviews", lambda: F.count_if(F.col("review_score") >= 4), count=True),
 }
+# The delivery fact has one row per order, so order measures are taken from the same pass.
 FACT_TABLES = {
-    "orders": "fact_orders",
+    "orders": "fact_delivery",
     "items": "fact_order_items",
     "payments": "fact_payments",
     "delivery": "fact_delivery",
@@ -99,30 +101,32 @@ def measures(
 ) -> DataFrame:
     """Evaluate dashboard measures over the Gold facts, optionally by columns and a period.
 
-    ``gold`` maps fact names (fact_orders, fact_order_items, fact_payments,
-    fact_delivery, fact_reviews) to DataFrames; only the facts the measures
-    need are read. ``by`` groups every fact on its own columns, or on
-    ``year_month``, the purchase month of the fact row's order (rows whose
-    order has none drop). ``period`` = (from, to) months keeps rows of orders
-    bought in that inclusive range. Each fact is aggregated on its own and the
-    results are set side by side.
+    ``gold`` maps fact names (fact_order_items, fact_payments, fact_delivery,
+    fact_reviews) to DataFrames; only the facts the measures need are read.
+    ``by`` groups every fact on its own columns, or on ``year_month``, the
+    purchase month of the fact row's order (rows whose order has none drop).
+    ``period`` = (from, to) months keeps rows of orders bought in that
+    inclusive range. Facts are aggregated on their own and the results are set
+    side by side; those that need their order's month or period are stacked
+    first, so that one join finds the orders of all.
     """
     names = list(names)
     by = list(by)
-    orders = gold["fact_orders"]
-    period_orders = orders_in_period(orders, *period) if period else None
-    months = star.with_purchase_month(orders) if "year_month" in by else None
     per_fact: dict[str, list[str]] = {}
     for name in _base_measures(names):
-        per_fact.setdefault(MEASURES[name].fact, []).append(name)
-    frames = []
-    for fact, fact_measures in per_fact.items():
-        rows = gold[FACT_TABLES[fact]]
-        if period_orders is not None:
-            rows = restrict_to_period(rows, period_orders)
-        if months is not None:
-            rows = rows.drop("year_month").join(months, "order_id")
-        frames.append(rows.groupBy(*by).agg(*[MEASURES[m].aggregate().alias(m) for m in fact_measures]))
+        per_fact.setdefault(FACT_TABLES[MEASURES[name].fact], []).append(name)
+    sources = [(gold[fact], wanted) for fact, wanted in per_fact.items()]
+    if period is not None or "year_month" in by:
+        orders = _dated_orders(gold["fact_delivery"], period)
+        others = [fact for fact in per_fact if fact != "fact_delivery"]
+        sources = [(orders, per_fact["fact_delivery"])] if "fact_delivery" in per_fact else []
+        if others:
+            rows = _with_month([gold[fact] for fact in others], orders)
+            sources.append((rows, [name for fact in others for name in per_fact[fact]]))
+    frames = [
+        rows.groupBy(*by).agg(*[MEASURES[name].aggregate().alias(name) for name in wanted])
+        for rows, wanted in sources
+    ]
     combined = side_by_side(frames, by)
     counts = {m: F.coalesce(m, F.lit(0)).cast("bigint") for m in combined.columns
               if m in MEASURES and isinstance(MEASURES[m], Measure) and MEASURES[m].count}
@@ -132,10 +136,24 @@ def measures(
     return combined.select(*by, *names)
 
 
+def _dated_orders(deliveries: DataFrame, period: tuple[str, str] | None) -> DataFrame:
+    """Orders with an id and a purchase month, of the period if there is one."""
+    orders = in_period(deliveries, *period) if period else deliveries
+    orders = orders.withColumn("year_month", month_key("order_purchase_timestamp"))
+    return orders.where("order_id IS NOT NULL AND year_month IS NOT NULL")
+
+
+def _with_month(facts: list[DataFrame], orders: DataFrame) -> DataFrame:
+    """The rows of all facts whose order is among ``orders``, with its purchase month."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    months = orders.select(marts.join_key("order_id").alias("_order_key"), "year_month")
+    return rows.drop("year_month").withColumn("_order_key", marts.join_key("order_id")).join(months, "_order_key")
+
+
 def gold_facts(orders: DataFrame, items: DataFrame | None = None, reviews: DataFrame | None = None,
                payments: DataFrame | None = None) -> dict[str, DataFrame]:
     """The fact tables ``measures`` reads, built from cleaned orders and facts."""
-    facts = {"fact_orders": orders, "fact_delivery": star.fact_delivery_from(orders)}
+    facts = {"fact_delivery": star.fact_delivery_from(orders)}
     if items is not None:
         facts["fact_order_items"] = items
     if reviews is not None:
@@ -186,7 +204,7 @@ def kpi_period_filter(
 ) -> DataFrame:
     """Order line fact restricted to orders bought within the period."""
     orders = _orders(spark, folder)
-    return restrict_to_period(_items(spark, folder), orders_in_period(orders, start, end))
+    return restrict_to_period(_items(spark, folder), in_period(orders, start, end))
 
 
 def kpi_sales(spark: SparkSession, folder: str) -> DataFrame:

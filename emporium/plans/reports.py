@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.rounding import round_ratio
-from emporium.operators.period import DEFAULT_FROM, DEFAULT_TO, orders_in_period, restrict_to_period
+from emporium.operators.period import DEFAULT_FROM, DEFAULT_TO, in_period, restrict_to_period
 from emporium.plans import marts, silver, star
 from emporium.plans import sql_text as q
 from emporium.sources.tables import read_raw
@@ -264,7 +264,7 @@ def _items(spark, folder):
 
 
 def _period_items(spark, folder, start, end):
-    return restrict_to_period(_items(spark, folder), orders_in_period(_orders(spark, folder), start, end))
+    return restrict_to_period(_items(spark, folder), in_period(_orders(spark, folder), start, end))
 
 
 def _customers(spark, folder):
@@ -356,31 +356,23 @@ def period_sales_by_state(
     spark: SparkSession, folder: str, start: str = DEFAULT_FROM, end: str = DEFAULT_TO
 ) -> DataFrame:
     """Orders, revenue and sales per customer state for orders bought in the period."""
-    orders = _orders(spark, folder)
-    return sales_by_state_from(
-        orders,
-        restrict_to_period(_items(spark, folder), orders_in_period(orders, start, end)),
-        _customers(spark, folder),
-    )
+    orders = in_period(_orders(spark, folder), start, end)
+    return sales_by_state_from(orders, _items(spark, folder), _customers(spark, folder))
 
 
 def period_lateness_vs_rating(
     spark: SparkSession, folder: str, start: str = DEFAULT_FROM, end: str = DEFAULT_TO
 ) -> DataFrame:
     """Reviewed orders and mean score by late flag for orders bought in the period."""
-    orders = _orders(spark, folder)
-    period = orders_in_period(orders, start, end)
-    return lateness_vs_rating_from(
-        restrict_to_period(orders, period),
-        restrict_to_period(marts.silver_reviews_of(spark, folder), period),
-    )
+    orders = in_period(_orders(spark, folder), start, end)
+    return lateness_vs_rating_from(orders, marts.silver_reviews_of(spark, folder))
 
 
 def period_lowest_rated_categories(
     spark: SparkSession, folder: str, start: str = DEFAULT_FROM, end: str = DEFAULT_TO
 ) -> DataFrame:
     """Lowest-rated categories over reviews of orders bought in the period."""
-    period = orders_in_period(_orders(spark, folder), start, end)
+    period = in_period(_orders(spark, folder), start, end)
     return lowest_rated_categories_from(
         restrict_to_period(marts.silver_reviews_of(spark, folder), period),
         _items(spark, folder),
