@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import __version__
-from emporium.plans import layers, quality
+from emporium.plans import layers, quality, quarantine
 from emporium.session import new_run_folder, shared_root
 from emporium.sources.bronze import bronze_table, run_time_text
 from emporium.sources.publish import publish_jdbc, register_stored_tables
@@ -85,6 +85,7 @@ class RunResult:
     lake: Lake | None = None
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     suites: dict[str, dict] = field(default_factory=dict)
+    quarantined: dict[str, dict[str, int]] = field(default_factory=dict)
     published: dict[str, int] = field(default_factory=dict)
     status: str = "running"
     failed_stage: str | None = None
@@ -142,6 +143,28 @@ def build_silver(spark: SparkSession, lake: Lake, on_written: TableWritten = _no
     return _write_all(layers.silver_layer_plans(bronze), lake.silver, "silver", on_written)
 
 
+def build_silver_with_quarantine(
+    spark: SparkSession, lake: Lake, on_written: TableWritten = _noop
+) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
+    """Store the Silver tables without the rows that break a quality rule; those go to ``quarantine``.
+
+    Returns rows per Silver table, and rows breaking each rule by table and column. Tables with
+    rules are cleaned once, into ``checked``, and then divided.
+    """
+    bronze = {name: read_table(spark, lake.bronze, name) for name in BRONZE_NAMES.values()}
+    plans = dict(layers.silver_layer_plans(bronze))
+    rules = quarantine.column_rules()
+    checked = {name: quarantine.with_broken_rules(plans[name], rules[name]) for name in rules}
+    _write_all(checked, lake.layer("checked"), "checked", _noop)
+    checked = {name: read_table(spark, lake.layer("checked"), name) for name in rules}
+    good = F.size(quarantine.BROKEN) == 0
+    _write_all({n: t.where(~good) for n, t in checked.items()}, lake.layer("quarantine"), "quarantine", on_written)
+    plans |= {name: table.where(good).drop(quarantine.BROKEN) for name, table in checked.items()}
+    counts = _write_all(plans, lake.silver, "silver", on_written)
+    set_aside = {name: read_table(spark, lake.layer("quarantine"), name) for name in rules}
+    return counts, quarantine.broken_rule_counts(set_aside)
+
+
 def _silver(spark: SparkSession, lake: Lake, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, lake.silver, name) for name in names}
 
@@ -208,6 +231,7 @@ def run_report(result: RunResult) -> dict:
         "error": result.error,
         "layers": layers_report,
         "quality": result.suites,
+        "quarantined": result.quarantined,
         "published": result.published,
     }
 
@@ -230,11 +254,14 @@ def run_full_refresh(
     raise_on_failure: bool = True,
     files: dict[str, str] | None = None,
     database_folder: str | None = None,
+    set_aside: bool = False,
 ) -> RunResult:
     """Bronze, Silver, Gold, both suites, run report and publishing, in order.
 
-    Tables go to ``lake.for_run(run_time)`` (see ``RunResult.lake``). Publishing (a catalog ``database`` and/or ``jdbc`` options with ``url`` and
-    ``schema``) happens only after both suites pass. The run report is written
+    Tables go to ``lake.for_run(run_time)`` (see ``RunResult.lake``). With ``set_aside``,
+    rows that break a quality rule are kept out of Silver, in ``quarantine``. Publishing
+    (a catalog ``database`` and/or ``jdbc`` options with ``url`` and ``schema``) happens
+    only after both suites pass. The run report is written
     last, also when a stage fails, with a status derived from the stages. A new
     database is created in ``database_folder``, by default the lake's root, outside
     the folders of single runs.
@@ -249,7 +276,10 @@ def run_full_refresh(
             spark, landing, lake, result.run_time, fmt, on_written, files
         )
         stage = "silver"
-        result.counts["silver"] = build_silver(spark, lake, on_written)
+        if set_aside:
+            result.counts["silver"], result.quarantined = build_silver_with_quarantine(spark, lake, on_written)
+        else:
+            result.counts["silver"] = build_silver(spark, lake, on_written)
         stage = "gold"
         result.counts["gold"] = build_gold(spark, lake, on_written)
         stage = "quality"
@@ -349,6 +379,18 @@ def full_refresh_run(spark: SparkSession, folder: str, database: str = "marketpl
     )
 
 
+def quarantine_refresh(spark: SparkSession, folder: str, database: str = "marketplace_gold") -> DataFrame:
+    """Full refresh without the rows that break a quality rule: rows set aside per rule, and published.
+
+    Fails, and publishes nothing, if a check fails on the remaining rows.
+    """
+    result = run_full_refresh(spark, folder, _lake(spark, "quarantine"), database=database,
+                              database_folder=shared_root(spark), set_aside=True)
+    rows = [("quarantined", t, c, n) for t, columns in result.quarantined.items() for c, n in columns.items()]
+    rows += [("published", t, None, n) for t, n in result.published.items()]
+    return spark.createDataFrame(rows, "outcome string, table_name string, column_name string, row_count bigint")
+
+
 def sample_silver_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster sample: seven Silver and four Gold tables from Bronze, rows per table."""
     lake = _lake(spark, "sample")
