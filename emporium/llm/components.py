@@ -24,9 +24,9 @@ def components(links: DataFrame) -> DataFrame:
         both = tree.union(tree.select("parent", "node"))
         lowest = both.groupBy("node").agg(F.least("node", F.min("parent")).alias("low"))
         larger = tree.select(F.col("parent").alias("node"), F.col("node").alias("other"))
-        moved = larger.join(lowest, "node").select(F.col("other").alias("node"), F.col("low").alias("parent"))
+        moved = _with_lowest(larger, lowest).select(F.col("other").alias("node"), F.col("low").alias("parent"))
         lowest = moved.groupBy("node").agg(F.min("parent").alias("low"))
-        hung = moved.join(lowest, "node").select(
+        hung = _with_lowest(moved, lowest).select(
             F.explode(F.array("node", "parent")).alias("node"), F.col("low").alias("parent")
         )
         tree = stored(hung.where("node <> parent").distinct(), "components")
@@ -37,6 +37,16 @@ def components(links: DataFrame) -> DataFrame:
     return tree.union(roots).withColumnRenamed("parent", "component")
 
 
+def _with_lowest(rows: DataFrame, lowest: DataFrame) -> DataFrame:
+    """The rows with `low` of their node.
+
+    `lowest` is already partitioned by node, and a join on it would keep all rows of a node in
+    one task. On a computed key both sides are shuffled, and Spark can split such a node.
+    """
+    key = F.col("node").cast("string").alias("node_key")
+    return rows.select("*", key).join(lowest.select(key, "low"), "node_key").drop("node_key")
+
+
 def _state(tree: DataFrame) -> tuple[int, int | None]:
     """Number and checksum of the tree's links: equal for equal trees."""
     row = tree.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "parent"))).first()

@@ -3,7 +3,9 @@
 import random
 import re
 
-from emporium.llm.components import components
+from pyspark.sql import functions as F
+
+from emporium.llm.components import _with_lowest, components
 from emporium.llm.decontamination import benchmark_quotes
 from emporium.llm.near_duplicates import near_duplicate_groups
 
@@ -81,3 +83,25 @@ def test_benchmark_quotes_match_a_plain_search(spark):
     found = {r.doc_id: {tuple(q) for q in r.quotes} for r in benchmark_quotes(documents, benchmark, 4).collect()}
     assert found == {i: _quotes(text, items, 4) for i, text in rows}
     assert benchmark_quotes(documents, benchmark.limit(0)).where("size(quotes) > 0").isEmpty()
+
+
+def test_a_node_with_most_links_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        links = spark.range(60000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS node", "id AS other")
+        lowest = links.groupBy("node").agg(F.min("other").alias("low"))
+        joined = _with_lowest(links, lowest)
+        assert len(joined.collect()) == 60000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
