@@ -27,6 +27,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown, or belongs to a form.
 HIDDEN = frozenset("script style head title noscript template svg math iframe object select option textarea button".split())
+#: Elements that may stand in the head of a page; any other one, or text, ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that an element of the same kind, or the end of its parent, closes.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in a class, id or role, and elements, that speak against or for content.
@@ -38,6 +40,10 @@ OFF_TOPIC = frozenset(
 )
 ON_TOPIC = frozenset("article content main post entry story body text".split())
 OFF_TOPIC_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
+#: Words that mark the top of a page, but inside an article its headline.
+TOP = frozenset(("header", "masthead"))
+#: Marks of an element that is off topic whatever it holds, and of one that isn't marked.
+SURELY, UNMARKED = 0, -1
 ON_TOPIC_ELEMENTS = frozenset(("article", "main"))
 
 #: Costs: of marked surroundings, of neighbours on the page and under one element that differ.
@@ -61,11 +67,15 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        #: Per open element: tag, number, hidden, number of the element that marks it off topic, on topic, in an article below that mark.
+        self.open: list[tuple[str, int, bool, int, bool, bool]] = [("", 0, False, UNMARKED, False, False)]
+        self.marks: list[tuple[int, bool]] = []
         self.count = self.links = self.linked = 0
         self.parts: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -78,12 +88,25 @@ class _Blocks(HTMLParser):
         while self.open[-1][0] in closes:
             self.open.pop()
         self.count += 1
-        _, _, hidden, off, on = self.open[-1]
+        _, _, hidden, mark, on, article = self.open[-1]
         words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         within = on or tag in ON_TOPIC_ELEMENTS
-        off = off or tag in OFF_TOPIC_ELEMENTS or (tag == "header" and not within) or bool(words & OFF_TOPIC and tag != "body")
-        on = within or bool(words & ON_TOPIC)
-        self.open.append((tag, self.count, hidden or tag in HIDDEN, off, on))
+        if tag == "main":
+            mark = UNMARKED
+        article = article or tag in ON_TOPIC_ELEMENTS
+        if mark != SURELY:
+            if (tag in OFF_TOPIC_ELEMENTS and tag != "form") or (tag == "header" and not within):
+                mark = SURELY
+            elif tag == "form" or (tag != "body" and words & (OFF_TOPIC - TOP if within else OFF_TOPIC)):
+                mark, article = self.count, False
+        self.open.append((tag, self.count, hidden or tag in HIDDEN, mark, within or bool(words & ON_TOPIC), article))
+
+    def end_head(self, wholly: bool) -> None:
+        """Close the head, whose end tag may be missing; wholly: also where one of its elements is still open."""
+        for depth in range(len(self.open) - 1, 0, -1) if wholly else (len(self.open) - 1,):
+            if self.open[depth][0] == "head":
+                del self.open[depth:]
+                break
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -96,6 +119,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self.end_head(False)
         if not self.open[-1][2]:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
@@ -103,9 +128,10 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, number, _, off, on = self.open[-1]
+            tag, number, _, mark, on, article = self.open[-1]
             above = self.open[-2][1] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre") else number
-            self.blocks.append(Block(text, self.linked, above, off, on))
+            self.blocks.append(Block(text, self.linked, above, mark != UNMARKED, on))
+            self.marks.append((mark, article))
         self.parts, self.linked, self.links = [], 0, 0
 
 
@@ -114,9 +140,35 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    _free_frames(parser.blocks, parser.marks)
     return parser.blocks
 
 
+def _free_frames(blocks: list[Block], marks: list[tuple[int, bool]]) -> None:
+    """Take back marks of elements that frame the page's text, such as a form around the whole page.
+
+    These hold more than twice as much text as there is without a mark; text in an article
+    below the mark counts double. A page with an article outside all marks has no such frame.
+    """
+    if any(mark == UNMARKED and article for mark, article in marks):
+        return
+    free, under = 0, dict.fromkeys((mark for mark, _ in marks if mark > SURELY), 0)
+    for block, (mark, article) in zip(blocks, marks, strict=True):
+        size = max(0, len(block.text) - block.linked)
+        if mark == UNMARKED:
+            free += size
+        elif mark > SURELY:
+            under[mark] += size * (1 + article)
+    frames = set()
+    for mark, size in sorted(under.items(), key=lambda m: -m[1]):
+        if size <= 2 * free:
+            break
+        frames.add(mark)
+        free += size
+    for block, (mark, _) in zip(blocks, marks, strict=True):
+        block.off_topic = block.off_topic and mark not in frames
+
+
 def _leaning(block: Block) -> float:
     """Cost of calling the block boilerplate less that of calling it content."""
     linked = min(1.0, block.linked / len(block.text))
