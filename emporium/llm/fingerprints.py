@@ -2,7 +2,9 @@
 
 Each run of GRAM words is hashed, and of every WINDOW consecutive hashes the smallest is
 kept, the rightmost if several are equal. Two texts that share a run of at least
-GRAM + WINDOW - 1 words therefore share a kept hash, wherever the run stands.
+GRAM + WINDOW - 1 words therefore share a kept hash, wherever the run stands. Characters of
+scripts that put no space between words count as words. Texts of few words are also
+compared by their runs of CHARACTERS characters, as one edit may touch all runs of words.
 """
 
 from __future__ import annotations
@@ -14,7 +16,12 @@ from pyspark.sql import functions as F
 from emporium.llm.native_words import alphanumeric_words
 
 GRAM = 4
-WINDOW = 16
+WINDOW = 4
+#: Texts of fewer words also keep hashes of runs of CHARACTERS characters.
+FEW_WORDS = 20
+CHARACTERS = 4
+#: Thai, Lao, Burmese, Khmer, Chinese characters and Japanese syllables.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{312F}\x{31A0}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 #: Low bits that hold a hash's position while the smallest of a window is chosen.
 POSITION_BITS = 28
 #: Documents that are ordered together when looking for a document's successor.
@@ -24,8 +31,9 @@ ROWS_TOGETHER = 1000
 def fingerprint(text: Column) -> Column:
     """array<struct<hash, position>> of the kept hashes in text order; positions count words from 0.
 
-    Case doesn't matter. A text of fewer than GRAM words is hashed whole; one without
-    words, or null, has an empty fingerprint.
+    Case doesn't matter. A text of few words has the hashes of its character runs behind
+    those of its word runs, if it has any; their positions count characters of the words with
+    single spaces between them. A text without words, or null, has an empty fingerprint.
     """
     mask = (1 << POSITION_BITS) - 1
     gram = lambda words, i: F.xxhash64(*(F.get(words, i + k) for k in range(GRAM)))
@@ -34,17 +42,32 @@ def fingerprint(text: Column) -> Column:
         grams, lambda value, i: value.bitwiseAND(F.lit(~mask)).bitwiseOR(F.lit(mask) - i)
     )
     least = lambda values: F.array_distinct(
-        F.transform(upto(values, WINDOW), lambda i: F.array_min(F.slice(values, i + 1, WINDOW)))
+        F.transform(upto(values, WINDOW), lambda i: F.least(*(F.get(values, i + k) for k in range(WINDOW))))
     )
     position = lambda value: (F.lit(mask) - value.bitwiseAND(F.lit(mask))).cast("int")
     kept = lambda grams: F.transform(
         _let(ranked(grams), least),
         lambda value: F.struct(F.get(grams, position(value)).alias("hash"), position(value).alias("position")),
     )
-    hashes = F.transform(alphanumeric_words(F.lower(text)), lambda word: F.xxhash64(word))
-    grams = _let(hashes, lambda words: F.transform(upto(words, GRAM), lambda i: gram(words, i)))
-    words = F.coalesce(text, F.lit("")).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
-    return F.when(words, _let(grams, kept)).otherwise(F.array().cast("array<struct<hash:bigint,position:int>>"))
+    none = F.array().cast("array<struct<hash:bigint,position:int>>")
+    word_grams = lambda words: _let(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        lambda hashes: F.transform(upto(hashes, GRAM), lambda i: gram(hashes, i)),
+    )
+    starts = lambda line: F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(line) - (CHARACTERS - 1)))
+    character_grams = lambda words: _let(
+        F.array_join(words, " "),
+        lambda line: F.transform(starts(line), lambda i: F.xxhash64(F.substring(line, i, F.lit(CHARACTERS)))),
+    )
+    both = lambda words: (
+        F.when(F.size(words) >= FEW_WORDS, _let(word_grams(words), kept))
+        .when(F.size(words) >= GRAM, F.concat(_let(word_grams(words), kept), _let(character_grams(words), kept)))
+        .when(F.size(words) > 0, _let(character_grams(words), kept))
+        .otherwise(none)
+    )
+    lower = F.lower(text)
+    spaced = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $0 ")).otherwise(lower)
+    return _let(alphanumeric_words(spaced), both)
 
 
 def _let(value: Column, use) -> Column:
@@ -54,9 +77,13 @@ def _let(value: Column, use) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of common hashes among all of two fingerprints; 1 if both are empty."""
-    hashes = lambda x: F.transform(x, lambda kept: kept["hash"])
-    union = F.size(F.array_union(hashes(a), hashes(b)))
-    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(hashes(a), hashes(b))) / union)
+    return hash_likeness(a["hash"], b["hash"])
+
+
+def hash_likeness(a: Column, b: Column) -> Column:
+    """The same for arrays of only the hashes."""
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
 def with_next(documents: DataFrame, *columns: str) -> DataFrame:
