@@ -16,19 +16,36 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: What may stand before a version number: "version 3", "v3", "as published by ..., either version 3".
+V = "(?: as published by the free software foundation)?(?: either)?(?: version)?(?: v ?| )"
+#: The same behind a short form, as in "gplv3" and "gpl 3 0 or later".
+SHORT = "(?: version)?(?: ?v)? ?"
+LATER = "(?: only| or later)?"
+
 #: Label, keyword, and the licence's name as words; a later entry with equal priority yields.
 NAMES = (
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("agpl-3", "affero", r"gnu affero general public license(?: version| v)? 3(?: 0)?"),
-    ("lgpl-3", "lesser", r"gnu lesser general public license(?: version| v)? 3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"gnu lesser general public license(?: version| v)? 2 1"),
-    ("lgpl-2", "library", r"gnu library general public license(?: version| v)? 2(?: 0)?"),
+    ("agpl-3", "affero", rf"gnu affero general public license{V}3(?: 0)?"),
+    ("lgpl-3", "lesser", rf"gnu lesser general public license{V}3(?: 0)?"),
+    ("lgpl-2.1", "lesser", rf"gnu lesser general public license{V}2 1"),
+    ("lgpl-2", "library", rf"gnu library general public license{V}2(?: 0)?"),
     ("lgpl", "lesser", r"gnu lesser general public license"),
-    ("gpl-3", "gnu", r"gnu general public license(?: version| v)? 3(?: 0)?"),
-    ("gpl-2", "gnu", r"gnu general public license(?: version| v)? 2(?: 0)?"),
+    ("gpl-3", "gnu", rf"gnu general public license{V}3(?: 0)?"),
+    ("gpl-2", "gnu", rf"gnu general public license{V}2(?: 0)?"),
     ("gpl", "gnu", r"gnu general public license"),
-    ("gfdl", "documentation", r"gnu free documentation license(?:(?: version| v)? 1 [123])?"),
+    ("agpl", "affero", r"gnu affero general public license"),
+    ("agpl-3", "agpl", rf"(?:gnu )?agpl{SHORT}3(?: 0)?{LATER}"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl-3", "lgpl", rf"(?:gnu )?lgpl{SHORT}3(?: 0)?{LATER}"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{SHORT}2 1{LATER}"),
+    ("lgpl-2", "lgpl", rf"(?:gnu )?lgpl{SHORT}2(?: 0)?{LATER}"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-3", "gpl", rf"(?:gnu )?gpl{SHORT}3(?: 0)?{LATER}"),
+    ("gpl-2", "gpl", rf"(?:gnu )?gpl{SHORT}2(?: 0)?{LATER}"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gfdl", "gfdl", r"gfdl(?: 1 [123])?"),
+    ("gfdl", "documentation", rf"gnu free documentation license(?:{V}1 [123])?"),
     ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc", "cc", r"cc by nc(?: [1-4] [05])?"),
@@ -41,19 +58,40 @@ NAMES = (
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial"),
     ("cc-by-sa", "sharealike", r"creative commons attribution sharealike"),
     ("cc-by", "creative", r"creative commons attribution"),
-    ("mit", "mit", r"(?:mit|expat)"),
+    ("mit", "mit", r"mit"),
+    ("mit", "expat", r"expat"),
+    ("mit-0", "mit", r"mit 0"),
     ("mit-0", "mit", r"mit no attribution"),
-    ("bsd-2", "bsd", r"(?:bsd 2 clause|simplified bsd|freebsd)"),
+    ("bsd-2", "bsd", r"(?:bsd 2 clause|simplified bsd)"),
+    ("bsd-2", "freebsd", r"freebsd"),
+    ("0bsd", "0bsd", r"0bsd"),
     ("bsd-3", "bsd", r"(?:bsd 3 clause|new bsd|modified bsd|revised bsd)"),
     ("bsd-4", "bsd", r"(?:bsd 4 clause|original bsd)"),
     ("bsd", "bsd", r"bsd"),
     ("isc", "isc", r"isc"),
-    ("mpl-2", "mozilla", r"mozilla public license(?: version| v)? 2(?: 0)?"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? 1 1"),
-    ("epl-2", "eclipse", r"eclipse public license(?: version| v)? 2(?: 0)?"),
-    ("epl-1", "eclipse", r"eclipse public license(?: version| v)? 1(?: 0)?"),
-    ("eupl-1.2", "european", r"european union public licen[cs]e(?: version| v)? 1 2"),
-    ("cddl", "common", r"common development and distribution license(?:(?: version| v)? 1 [01])?"),
+    ("mpl-2", "mozilla", rf"mozilla public license{V}2(?: 0)?"),
+    ("mpl-1.1", "mozilla", rf"mozilla public license{V}1 1"),
+    ("epl-2", "eclipse", rf"eclipse public license{V}2(?: 0)?"),
+    ("epl-1", "eclipse", rf"eclipse public license{V}1(?: 0)?"),
+    ("mpl", "mozilla", r"mozilla public license"),
+    ("mpl-2", "mpl", rf"mpl{SHORT}2(?: 0)?"),
+    ("mpl-1.1", "mpl", rf"mpl{SHORT}1 1"),
+    ("mpl", "mpl", r"mpl"),
+    ("epl", "eclipse", r"eclipse public license"),
+    ("epl-2", "epl", rf"epl{SHORT}2(?: 0)?"),
+    ("epl-1", "epl", rf"epl{SHORT}1(?: 0)?"),
+    ("epl", "epl", r"epl"),
+    ("eupl-1.2", "eupl", rf"eupl{SHORT}1 2"),
+    ("cddl", "cddl", r"cddl(?: 1 [01])?"),
+    ("artistic-2", "artistic", r"artistic 2 0"),
+    ("boost", "bsl", r"bsl 1 0"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("ofl", "ofl", r"ofl(?: 1 1)?"),
+    ("odbl", "odbl", r"odbl(?: 1 0)?"),
+    ("ms-pl", "ms", r"ms pl"),
+    ("python", "psf", r"psf 2 0"),
+    ("eupl-1.2", "european", rf"european union public licen[cs]e{V}1 2"),
+    ("cddl", "common", rf"common development and distribution license(?:{V}1 [01])?"),
     ("artistic-2", "artistic", r"artistic license(?: version)? 2(?: 0)?"),
     ("boost", "boost", r"boost software license(?: version)?(?: 1 0)?"),
     ("unlicense", "unlicense", r"unlicense"),
@@ -70,15 +108,37 @@ NAMES = (
 STATEMENTS = (
     (1.0, r"spdx license identifier {}"),
     (0.95, r"(?:licen[cs]ed|released|distributed|available|published|provided)(?: to you)? under(?: the)?(?: terms of)?(?: the)? {}(?: licen[cs]e)?"),
+    (0.95, r"(?:redistribute|modify|use)(?: it| them)? under the terms of(?: the)? {}(?: licen[cs]e)?"),
     (0.9, r"(?:subject to|governed by|covered by) the(?: terms of the)? {}(?: licen[cs]e)?"),
     (0.7, r"(?:the )?{} licen[cs]e"),
     (0.5, r"licen[cs]e {}"),
 )
+#: Label, keyword, and a passage of the licence's own text; the longest one that fits counts.
+GRANTED, REDISTRIBUTION = "permission is hereby granted free of charge", "redistribution and use in source and binary forms"
+PASSAGES = (
+    ("mit", "hereby", rf"{GRANTED}(?: to any person obtaining a copy of this software(?: and associated documentation files)?|(?! to any ))"),
+    ("boost", "hereby", rf"{GRANTED} to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl", "hereby", rf"{GRANTED} to any person obtaining a copy of the font software"),
+    ("bsd", "redistribution", REDISTRIBUTION),
+    ("bsd-2", "redistribution", rf"{REDISTRIBUTION}(?: [^ ]+){{1,100}}? provided with the distribution this software is provided"),
+    ("bsd-3", "redistribution", rf"{REDISTRIBUTION}(?: [^ ]+){{1,100}}? provided with the distribution (?:3 )?neither the name"),
+    ("bsd-4", "redistribution", rf"{REDISTRIBUTION}(?: [^ ]+){{1,100}}? all advertising materials mentioning features"),
+    ("isc", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("zlib", "implied", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("apache-2", "apache", r"apache license version 2 0 january 2004"),
+    ("gpl-3", "gnu", r"gnu general public license version 3 29 june 2007"),
+    ("gpl-2", "gnu", r"gnu general public license version 2 june 1991"),
+    ("lgpl-3", "lesser", r"gnu lesser general public license version 3 29 june 2007"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public license version 2 1 february 1999"),
+    ("agpl-3", "affero", r"gnu affero general public license version 3 19 november 2007"),
+)
 #: Phrases that always name a licence, wherever they stand.
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_STATES = re.compile(rb" licen[cs]| under | spdx | subject to | governed by | covered by ")
+_STATES = re.compile(rb" licen[cs]| under | spdx | subject to | governed by | covered by | hereby granted | redistribution and use | free and unencumbered | held liable ")
 
 
 @dataclass(frozen=True)
@@ -91,12 +151,15 @@ class Rule:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """Every way of stating every licence, in order of priority."""
-    return tuple(
+    """Every way of stating every licence, and passages of their texts, in order of priority."""
+    stated = tuple(
         Rule(label, f" {keyword}".encode(), re.compile(f"(?<= ){statement.format(name)}(?= )".encode()), certainty)
         for certainty, statement in STATEMENTS
         for label, keyword, name in NAMES
     )
+    return stated + tuple(
+        Rule(label, f" {keyword}".encode(), re.compile(f"(?<= ){passage}(?= )".encode()), 0.9) for label, keyword, passage in PASSAGES
+    )
 
 
 def detect(words: bytes) -> list[tuple[int, int, str, float]]:
