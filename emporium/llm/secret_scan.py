@@ -30,13 +30,13 @@ RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----(?s:.*?)-----END \1-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("hub_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("url_login", r"://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 #: To be raised with every change of the rules; texts are then scanned again.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 FINDINGS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
