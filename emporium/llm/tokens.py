@@ -3,12 +3,14 @@
 Unigram segmentation: of all ways to cut a text into pieces, the one with the highest sum
 of log scores, found by the Viterbi search over a double-array trie in the `sentencepiece`
 library. White space is a marker inside pieces, and what no piece covers is written as
-bytes, so that every text can be restored.
+bytes. A marker that stands in the text itself is escaped first, so that every text can be
+restored.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +21,16 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 ROWS_TOGETHER = 200
+#: The library's sign for white space, and a character for private use that escapes it and itself.
+MARKER, ESCAPE = "\u2581", "\ue000"
+
+
+def _escaped(text: str) -> str:
+    return text.replace(ESCAPE, ESCAPE + "0").replace(MARKER, ESCAPE + "1")
+
+
+def _restored(text: str) -> str:
+    return re.sub(ESCAPE + "([01])", lambda m: MARKER if m[1] == "1" else ESCAPE, text) if ESCAPE in text else text
 
 
 @lru_cache(maxsize=2)
@@ -45,12 +57,12 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
 
     Every executor reads the model file. Columns of that name are replaced.
     """
-    return _with_column(documents, "text", "pieces", ArrayType(IntegerType()), model_file, lambda p: p.encode)
+    return _with_column(documents, "text", "pieces", ArrayType(IntegerType()), model_file, lambda p: lambda texts: p.encode([_escaped(t) for t in texts]))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Adds `decoded`, the text of the ids in `pieces`; null for null."""
-    return _with_column(encoded, "pieces", "decoded", StringType(), model_file, lambda p: p.decode)
+    return _with_column(encoded, "pieces", "decoded", StringType(), model_file, lambda p: lambda ids: [_restored(t) for t in p.decode(ids)])
 
 
 def _with_column(table: DataFrame, source: str, name: str, kind: DataType, model_file: str, method) -> DataFrame:
