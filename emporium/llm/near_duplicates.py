@@ -6,7 +6,7 @@ and meet where a subset is equal; large sets scan inverted lists of single shing
 boundary between them is where the estimated cost of both together is least.
 
 Equal sets are joined by hash first and only one of them takes part. Sets that share an
-inverted list are first compared with one of its members each; what that links needs no
+inverted list are first compared with one of its members each; what that joins needs no
 further comparison, so a group of thousands of near copies doesn't produce all its pairs.
 """
 
@@ -24,6 +24,8 @@ from emporium.llm.stored import stored
 
 #: Sets of more shingles than this are never small; their subsets would outnumber any list.
 MOST_SUBSET_SIZE = 64
+#: With how many sets of an unsettled list each of its sets is compared at first.
+FIRST_PARTNERS = 16
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -45,8 +47,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     one_each = documents.join(first, "doc_id", "left_semi").sortWithinPartitions("doc_id", "text")
     sets = shared_shingles(one_each, width, percent, n_shingles)
     different = stored(sets.where("shared IS NOT NULL"), "different-sets")
-    groups = components(linked_sets(different, percent))
-    groups = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+    groups = joined_sets(different, percent).withColumnRenamed("doc_id", "first_id")
+    groups = classes.join(groups, "first_id", "left").select(
         "n_shingles", "mark", F.coalesce("component", "first_id").alias("group_id")
     )
     return marks.join(stored(groups, "groups"), ["n_shingles", "mark"], "left").select(
@@ -54,27 +56,61 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     )
 
 
-def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between different sets that join all groups of sufficiently similar ones."""
+def joined_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, component) of every set that a chain of sufficiently similar ones joins to others.
+
+    A list of sets with a key in common is settled once all of them are in one group. While
+    others remain, each of their sets outside the list's largest group is compared with a few
+    sets of the list, then with many more, at last with all. Near copies join
+    after few comparisons, so that their links grow with their number and not with its square.
+    """
     keys = F.explode(_keys(percent, _subset_boundary(sets, percent))).alias("key")
-    plain = sets.select("doc_id", keys)
+    plain = stored(sets.select("doc_id", keys), "keys")
     lists = plain.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
-    lists = stored(lists.where("members > 1").drop("members"), "lists")
+    lists = stored(lists.where("members > 1"), "lists")
     to_first = plain.join(lists, "key").where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     links = stored(_similar(to_first.distinct(), sets, percent), "links")
-
-    groups = components(links).withColumnRenamed("node", "doc_id")
-    open_lists = plain.join(lists, "key", "left_semi").join(groups, "doc_id", "left")
-    open_lists = open_lists.withColumn("component", F.coalesce("component", "doc_id"))
-    largest = open_lists.groupBy("key", "component").count().groupBy("key")
+    most = lists.agg(F.max("members")).first()[0] or 0
+    open_lists, partners = plain.join(lists.select("key", "members"), "key"), FIRST_PARTNERS
+    while True:
+        groups = stored(components(links).withColumnRenamed("node", "doc_id"), "joined-sets")
+        open_lists = stored(_open_lists(open_lists, groups), "open-lists")
+        if open_lists.isEmpty():
+            return groups
+        pairs = stored(_similar(_partners(open_lists, sets, percent, partners), sets, percent), "links")
+        group_of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
+        joined = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+        joined = joined.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")).distinct()
+        links = stored(groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(joined), "links")
+        if partners >= most:
+            return components(links).withColumnRenamed("node", "doc_id")
+        partners *= 64
+
+
+def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, members, doc_id, component, main) of the lists that hold sets of several groups.
+
+    `main` is the group with the most sets in the list.
+    """
+    found = lists.select("key", "members", "doc_id").join(groups, "doc_id", "left")
+    found = found.withColumn("component", F.coalesce("component", "doc_id"))
+    largest = found.groupBy("key", "component").count().groupBy("key")
     largest = largest.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    open_lists = stored(open_lists.join(largest.where("groups > 1").drop("groups"), "key"), "open-lists")
+    return found.join(largest.where("groups > 1").drop("groups"), "key")
+
+
+def _partners(open_lists: DataFrame, sets: DataFrame, percent: int, partners: int) -> DataFrame:
+    """Pairs (a, b) to compare: each set outside its list's main group with about `partners` of the list.
+
+    In lists of no more sets than that, it is paired with every set of another group.
+    """
     # Sketches are much larger than all else in these rows, and most lists are settled by now.
-    open_lists = open_lists.join(_outlines(sets), "doc_id")
-    a, b = open_lists.where("component <> main").alias("a"), open_lists.alias("b")
-    apart = F.expr("a.key = b.key AND a.component <> b.component AND (b.component = b.main OR a.doc_id < b.doc_id)")
-    rest = a.join(b, apart & _may_be_similar(percent)).select(F.expr("a.doc_id").alias("a"), F.expr("b.doc_id").alias("b"))
-    return links.union(_similar(rest.distinct(), sets, percent))
+    outlined = open_lists.join(_outlines(sets), "doc_id")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) * F.col("members")
+    a, b = outlined.where("component <> main").alias("a"), outlined.where(place < (partners << 32)).alias("b")
+    apart = F.expr("a.key = b.key AND a.component <> b.component") & _may_be_similar(percent)
+    pair = F.expr("least(a.doc_id, b.doc_id) AS a"), F.expr("greatest(a.doc_id, b.doc_id) AS b")
+    return a.join(b, apart).select(*pair).distinct()
 
 
 def _prefix(percent: int, common: int) -> str:

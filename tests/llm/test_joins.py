@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from emporium.llm import near_duplicates
 from emporium.llm.components import _with_lowest, components
 from emporium.llm.decontamination import benchmark_quotes
 from emporium.llm.near_duplicates import near_duplicate_groups
@@ -105,3 +106,25 @@ def test_a_node_with_most_links_is_split_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_links_grow_with_a_group_of_near_copies_not_with_its_square(spark, monkeypatch):
+    searched = []
+
+    def counted(links):
+        searched.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(near_duplicates, "components", counted)
+    for n in (500, 5000):
+        rng = random.Random(5)
+        base, rows = [f"w{i}" for i in range(200)], []
+        for i in range(n):
+            copy = list(base)
+            for _ in range(rng.choice([1, 2, 3, 4])):
+                copy[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
+            rows.append((i, " ".join(copy)))
+        searched.clear()
+        found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert found.where("component_id = 0").count() == n
+        assert max(searched) < 2 * n
