@@ -10,16 +10,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.collocations import collocations
 from emporium.llm.decontamination import benchmark_quotes
 from emporium.llm.fingerprints import fingerprint, hash_likeness, with_next
 from emporium.llm.html_text import with_main_text
 from emporium.llm.language import predict_languages
 from emporium.llm.licenses import with_licenses
+from emporium.llm.manifest import digest_of, recomputed_root, with_witnesses
+from emporium.llm.native_words import ascii_lower
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.quality import quality_scores
 from emporium.llm.secret_scan import scan_new_texts, with_findings
 from emporium.llm.surrogates import with_surrogates
 from emporium.llm.tokens import decode, encode
+from emporium.llm.url_filter import ALLOW, BLOCK, with_verdicts
+
+#: Sites and parts of sites that are crawled or left out.
+LISTED_SITES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -138,3 +145,32 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.concat(base, more)).alias("labels"),
         F.coalesce(F.array_max("detections.certainty"), F.when(F.size("places") > 0, 0.5), F.lit(0.0)).alias("score"),
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases whose words stand together most, by language."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its digest, the roots above it, and whether it can still be proven against them.
+
+    A fifth of the documents, chosen by id, present their text in lower case instead, as
+    documents that someone has changed since the manifest was made.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    documents = _table(spark, folder, "documents").select(columns)
+    changed = digest_of([f"changed.{c}" for c in columns])
+    documents = documents.withColumn("changed", F.struct(*columns[:-1], ascii_lower("text").alias("text")))
+    presented = F.when(_id_hash(5) == 0, changed).otherwise(digest_of(columns))
+    leaves = documents.select("doc_id", "source", digest_of(columns).alias("leaf"), presented.alias("presented"))
+    found = with_witnesses(leaves, "source", ["doc_id"])
+    beside = F.flatten(F.transform("witness", lambda side: F.array(side["before"], side["after"])))
+    found = found.withColumn("folded_root", recomputed_root(F.col("presented"), F.col("witness")))
+    proof = F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", F.expr("folded_root = root").alias("verified"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the parts of its URL, the listed entry that covers it, and whether to crawl it."""
+    return with_verdicts(_table(spark, folder, "pages"), LISTED_SITES).select("page_id", "host", "path", "rule", "verdict")
