@@ -155,9 +155,9 @@ def delivery_by_month_detail(orders: DataFrame) -> DataFrame:
 
 def satisfaction_by_month_detail(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per purchase month of the reviewed order: review counts and score sums."""
-    rows = reviews.select("review_id", "order_id", "review_score").join(
-        star.with_purchase_month(orders), "order_id"
-    )
+    months = star.with_purchase_month(orders).select(join_key("order_id").alias("_order_key"), "year_month")
+    scores = reviews.select("review_id", "review_score", join_key("order_id").alias("_order_key"))
+    rows = scores.join(months, "_order_key")
     return rows.groupBy("year_month").agg(
         F.count_distinct("review_id").alias("total_reviews"),
         F.sum("review_score").alias("_score_sum"),

@@ -8,7 +8,9 @@ lines is a few rows by then.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.calendar import whole_days
@@ -135,6 +137,40 @@ def late_delivery_routes_from(items: DataFrame, orders: DataFrame, customers: Da
     )
 
 
+def delivery_promise_from(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, share: str = "0.9"
+) -> DataFrame:
+    """Per seller and customer state: within how many days at least `share` of the orders arrived.
+
+    An order counts once for each state that its sellers are in. Deliveries are counted by
+    whole days first, so a busy route is a few hundred rows when its limit is looked up.
+    """
+    days = whole_days("order_purchase_timestamp", "order_delivered_customer_date")
+    delivered = orders.where("order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL").select(
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", days.alias("full_days"),
+        whole_days("order_purchase_timestamp", "order_estimated_delivery_date").alias("estimated_days"),
+    )
+    begun = F.expr("order_delivered_customer_date > order_purchase_timestamp + make_dt_interval(full_days)").cast("int")
+    delivered = delivered.withColumn("days", F.greatest(F.lit(0), F.col("full_days") + begun))
+    arrived = _with_customer(delivered, customers, "customer_state").withColumn("_order_key", join_key("order_id"))
+    states = sellers.select(join_key("seller_id").alias("_seller_key"), "seller_state")
+    sold = items.select("order_id", "seller_id").distinct().withColumn("_seller_key", join_key("seller_id"))
+    sold = sold.join(states, "_seller_key").select(join_key("order_id").alias("_order_key"), "seller_state").distinct()
+    route = ["seller_state", "customer_state"]
+    by_days = sold.join(arrived, "_order_key").groupBy(*route, "days").agg(
+        F.count("*").alias("orders"), F.sum("estimated_days").alias("estimated"), F.count("estimated_days").alias("estimates")
+    )
+    so_far = F.sum("orders").over(Window.partitionBy(*route).orderBy("days"))
+    everything = F.sum("orders").over(Window.partitionBy(*route))
+    kept = F.col("so_far") >= F.col("everything") * F.lit(Decimal(share))
+    by_days = by_days.withColumns({"so_far": so_far, "everything": everything})
+    return by_days.groupBy(*route).agg(
+        F.sum("orders").alias("deliveries"),
+        F.min(F.when(kept, F.col("days"))).alias("promise_days"),
+        F.try_divide(F.sum("estimated"), F.sum("estimates")).alias("avg_estimated_days"),
+    )
+
+
 # --- queries over a folder of raw exports ------------------------------------------------
 
 
@@ -166,6 +202,16 @@ def late_delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_promise(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest promise that nine of ten orders would have kept, per route, beside the one made."""
+    return delivery_promise_from(
+        star.gold_order_items(spark, folder),
+        star.gold_orders(spark, folder),
+        star.gold_customers(spark, folder),
+        star.gold_sellers(spark, folder),
+    )
+
+
 # --- cross-check SQL ------------------------------------------------------------------
 
 ZIP_PLACES_SQL = f"""
@@ -211,3 +257,20 @@ JOIN ({star.DIM_CUSTOMERS_SQL}) c ON c.customer_id = o.customer_id
 JOIN ({star.DIM_SELLERS_SQL}) s ON s.seller_id = i.seller_id
 WHERE d.order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2"""
+
+DELIVERY_PROMISE_SQL = f"""
+WITH arrived AS (
+  SELECT DISTINCT seller_state, customer_state, o.order_id, order_purchase_timestamp AS bought,
+    order_delivered_customer_date AS delivered, estimated_delivery_days AS estimated
+  FROM ({star.FACT_ORDER_ITEMS_SQL}) i JOIN ({star.DIM_SELLERS_SQL}) s USING (seller_id)
+  JOIN ({star.FACT_ORDERS_SQL}) o ON o.order_id = i.order_id JOIN ({star.DIM_CUSTOMERS_SQL}) c ON c.customer_id = o.customer_id
+  JOIN (SELECT order_id, estimated_delivery_days FROM ({star.FACT_DELIVERY_SQL})) d ON d.order_id = o.order_id
+  WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL),
+ranked AS (
+  SELECT *, greatest(0, ceil(date_diff('microsecond', bought, delivered) / 86400000000.0)) AS days,
+    row_number() OVER (PARTITION BY seller_state, customer_state ORDER BY delivered - bought) AS place,
+    count(*) OVER (PARTITION BY seller_state, customer_state) AS everything
+  FROM arrived)
+SELECT seller_state, customer_state, count(*) AS deliveries,
+  CAST(min(CASE WHEN 10 * place >= 9 * everything THEN days END) AS INTEGER) AS promise_days, avg(estimated) AS avg_estimated_days
+FROM ranked GROUP BY 1, 2"""

@@ -1,4 +1,4 @@
-"""Which products bring in the revenue."""
+"""Which products bring in the revenue, and which are bought together."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.running import with_total_so_far
-from emporium.plans import measures
+from emporium.plans import measures, star
+from emporium.plans.marts import join_key
+from emporium.session import new_run_folder
+from emporium.sources.storage import read_table, write_table
+
+#: Baskets with more products than this don't form all their pairs.
+LARGE_BASKET = 100
 
 
 def revenue_classes_from(revenue: DataFrame, a: str = "0.80", b: str = "0.95") -> DataFrame:
@@ -31,11 +37,65 @@ def revenue_classes_from(revenue: DataFrame, a: str = "0.80", b: str = "0.95") -
     )
 
 
+def bought_together_from(items: DataFrame, minimum: int = 2) -> DataFrame:
+    """Pairs of products in at least `minimum` common baskets, with their lift over chance.
+
+    A basket is the set of products of one order. Products with fewer baskets are dropped
+    before pairs are formed. A large basket forms pairs only of products that `minimum` large
+    baskets hold; it is otherwise looked up for the pairs that smaller baskets have formed, as
+    a pair that it holds alone can't be frequent.
+    """
+    spark, folder = items.sparkSession, new_run_folder(items.sparkSession, "baskets")
+    write_table(items.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct(), folder, "lines")
+    lines = read_table(spark, folder, "lines")
+    n_baskets = lines.select("order_id").distinct().count()
+    counts = lines.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
+    write_table(_with_sizes(_of_products(lines, counts)), folder, "frequent")
+    frequent = read_table(spark, folder, "frequent")
+
+    small = frequent.where(F.col("size").between(2, LARGE_BASKET)).groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("p"))
+    pairs = "explode(flatten(transform(p, (a, i) -> transform(slice(p, i + 2, size(p)), b -> struct(a AS a, b AS b))))) AS pair"
+    write_table(small.select(F.expr(pairs)).groupBy("pair.a", "pair.b").agg(F.count("*").alias("together")), folder, "pairs")
+    formed = read_table(spark, folder, "pairs")
+    large = frequent.where(F.col("size") > LARGE_BASKET).select("order_id", "product_id")
+    holds = lambda side: large.select(F.col("product_id").alias(side), F.col("order_id").alias("basket"))
+    looked_up = formed.join(holds("a"), "a").join(holds("b"), ["b", "basket"]).groupBy("a", "b").agg(F.count("*").alias("together"))
+    shared = _of_products(large, large.groupBy("product_id").count().where(F.col("count") >= minimum)).select("order_id", "product_id")
+    in_large = shared.alias("x").join(shared.alias("y"), F.expr("x.order_id = y.order_id AND x.product_id < y.product_id"))
+    in_large = in_large.groupBy(F.col("x.product_id").alias("a"), F.col("y.product_id").alias("b")).agg(F.count("*").alias("together"))
+    in_large = in_large.join(formed, ["a", "b"], "left_anti")
+
+    together = formed.union(looked_up.select("a", "b", "together")).union(in_large).groupBy("a", "b").agg(F.sum("together").alias("together"))
+    of = lambda side: counts.select(F.col("product_id").alias(side), F.col("baskets").alias(f"baskets_{side}"))
+    found = together.where(F.col("together") >= minimum).join(of("a"), "a").join(of("b"), "b")
+    lift = F.col("together") * F.lit(float(n_baskets)) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return found.select(
+        F.col("a").alias("product_id_a"), F.col("b").alias("product_id_b"), F.col("together").alias("baskets_together"),
+        "baskets_a", "baskets_b", lift.alias("lift"),
+    )
+
+
+def _of_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of the given products; a product in very many baskets can be split."""
+    return lines.withColumn("_key", join_key("product_id")).join(products.select(join_key("product_id").alias("_key")), "_key", "left_semi").drop("_key")
+
+
+def _with_sizes(lines: DataFrame) -> DataFrame:
+    """The lines with their basket's number of products."""
+    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size")).select(join_key("order_id").alias("_key"), "size")
+    return lines.withColumn("_key", join_key("order_id")).join(sizes, "_key").drop("_key")
+
+
 def revenue_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Products in classes A, B and C by how much of all revenue they bring in."""
     return revenue_classes_from(measures.kpi_revenue_by_product(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order, and how much more or less often than chance."""
+    return bought_together_from(star.gold_order_items(spark, folder))
+
+
 # --- cross-check SQL ------------------------------------------------------------------
 
 REVENUE_CLASSES_SQL = f"""
@@ -49,3 +109,14 @@ SELECT product_id, total_revenue, CASE WHEN earned > 0 THEN CAST(so_far AS DOUBL
   CASE WHEN earned = 0 THEN 'C' WHEN 100 * (so_far - earned) < 80 * total THEN 'A'
        WHEN 100 * (so_far - earned) < 95 * total THEN 'B' ELSE 'C' END AS revenue_class
 FROM summed"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT order_id, product_id FROM ({star.FACT_ORDER_ITEMS_SQL}) WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+counts AS (SELECT product_id, count(*) AS baskets FROM lines GROUP BY 1)
+SELECT x.product_id AS product_id_a, y.product_id AS product_id_b, count(*) AS baskets_together,
+  any_value(a.baskets) AS baskets_a, any_value(b.baskets) AS baskets_b,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM lines) / (any_value(a.baskets) * any_value(b.baskets)) AS lift
+FROM lines x JOIN lines y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN counts a ON a.product_id = x.product_id JOIN counts b ON b.product_id = y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2"""

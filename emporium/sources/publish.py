@@ -29,16 +29,40 @@ def register_stored_tables(
 
     Each name is replaced by a table over its folder, so serving a layer costs
     catalog entries only. The database is created if absent, at ``location``
-    when given (otherwise in the session's warehouse folder).
+    when given (otherwise in the session's warehouse folder). All folders are
+    opened before anything changes, and if an entry can't be replaced, those
+    before it get back the folders that they had.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    for name, path in locations.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    for path in locations.values():
+        spark.read.parquet(path)
+    served = {name: _served_folder(spark, database, name) for name in locations}
+    try:
+        for name, path in locations.items():
+            _serve(spark, database, name, path)
+    except Exception:
+        for name, path in served.items():
+            _serve(spark, database, name, path)
+        raise
     return listed_tables(spark, database, list(locations))
 
 
+def _served_folder(spark: SparkSession, database: str, name: str) -> str | None:
+    """The folder behind a catalog table, or none if there is no such table."""
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def _serve(spark: SparkSession, database: str, name: str, path: str | None) -> None:
+    """Let a catalog table stand for a folder, or take it off the catalog. Stored files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    if path is not None:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+
+
 def listed_tables(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
     """(table_schema, table_name) of the named tables as the catalog lists them."""
     listed = spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from emporium.plans import buyers, places, reconcile
-from tests.helpers import assert_same
+from tests.helpers import assert_same, data_dir, duck
 
 CASES = [
     (buyers.repeat_buyers, buyers.REPEAT_BUYERS_SQL),
@@ -14,6 +14,7 @@ CASES = [
     (places.geolocation_by_zip, places.GEOLOCATION_BY_ZIP_SQL),
     (places.seller_customer_distance, places.SELLER_CUSTOMER_DISTANCE_SQL),
     (places.late_delivery_routes, places.LATE_DELIVERY_ROUTES_SQL),
+    (places.delivery_promise, places.DELIVERY_PROMISE_SQL),
     (reconcile.payment_reconciliation, reconcile.PAYMENT_RECONCILIATION_SQL),
     (reconcile.relationship_audit, reconcile.RELATIONSHIP_AUDIT_SQL),
 ]
@@ -103,3 +104,33 @@ def test_payments_that_do_not_add_up(spark, shop):
     )
     assert _rows(reconcile.payment_reconciliation_from(shop[3], payments)) == {
         ("o3", Decimal(16), Decimal(15), Decimal(-1)), ("o8", Decimal(0), Decimal(2), Decimal(2))}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_buyer_estimates_are_near_the_exact_numbers(spark, scale):
+    folder = data_dir(scale)
+    exact = {row[:2]: row[2] for row in duck(folder).execute(buyers.BUYERS_IN_ANY_PERIOD_SQL).fetchall()}
+    found = {(r.from_month, r.to_month): r.buyers_estimate for r in buyers.buyers_in_any_period(spark, folder).collect()}
+    assert found.keys() == exact.keys() and exact
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_daily_summaries_answer_any_range_of_days(spark, shop):
+    sketches = buyers.daily_buyer_sketches(*shop[:2])
+    estimate = lambda *days: round(buyers.buyers_between(sketches, *days).first()[0])
+    assert estimate("2017-01-31", "2017-02-01") == 1
+    assert estimate("2017-02-01", "2017-03-05") == 2
+    assert estimate("2018-01-01", "2018-12-31") == 0
+
+
+def test_a_promise_covers_the_share_exactly(spark, shop):
+    rows = [(f"o{i}", "c1", "2017-01-01 12:00:00", f"2017-01-{1 + i:02d} 12:00:00", None) for i in range(1, 11)]
+    rows += [("early", "c2", "2017-01-02 12:00:00", "2017-01-01 12:00:00", "2017-01-07 12:00:00"), ("second", "c3", "2017-01-01 12:00:00", "2017-01-10 12:00:01", None)]
+    names = ["order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    orders = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["order_id", "customer_id", *names]))
+    orders = orders.selectExpr("order_id", "customer_id", *[f"CAST({c} AS TIMESTAMP_NTZ) AS {c}" for c in names])
+    items = spark.createDataFrame([(r[0], s) for r in rows for s in ("s1", "s1", None)] + [("second", "s2")], "order_id string, seller_id string")
+    found = places.delivery_promise_from(items, orders, *shop[1:3]).collect()
+    assert {(r.seller_state, r.customer_state): (r.deliveries, r.promise_days, r.avg_estimated_days) for r in found} == {
+        ("PE", "SP"): (11, 10, None), ("PE", None): (1, 0, 5.0), ("SP", "SP"): (1, 10, None),
+    }

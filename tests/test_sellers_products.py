@@ -1,6 +1,9 @@
 """Sellers over time and product classes: against SQL over the sample tables, and on rows made up for the test."""
 
+import random
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -11,6 +14,7 @@ CASES = [
     (sellers.seller_rating_at_purchase, sellers.SELLER_RATING_AT_PURCHASE_SQL),
     (sellers.seller_backlog, sellers.SELLER_BACKLOG_SQL),
     (products.revenue_classes, products.REVENUE_CLASSES_SQL),
+    (products.bought_together, products.BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -73,3 +77,16 @@ def test_the_product_that_crosses_a_limit_stays_in_the_higher_class(spark):
 def test_no_window_takes_the_whole_table(spark, odd):
     plan = products.revenue_classes(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window [" in plan and "windowspecdefinition(_file" in plan
+
+
+@pytest.mark.parametrize("minimum", [2, 3])
+def test_pairs_match_a_plain_count_with_large_baskets(spark, monkeypatch, minimum):
+    monkeypatch.setattr(products, "LARGE_BASKET", 5)
+    rng = random.Random(2)
+    names = [f"p{i}" for i in range(40)]
+    baskets = [set(rng.sample(names, rng.choice([1, 2, 3, 5, 6, 12, 25]))) for _ in range(30)] + [set(names)]
+    rows = [(f"o{i}", p) for i, basket in enumerate(baskets) for p in basket] + [("o1", None), (None, "p1"), (None, "p2")]
+    found = products.bought_together_from(spark.createDataFrame(rows + rows[:50], "order_id string, product_id string"), minimum).collect()
+    alone, pairs = Counter(p for b in baskets for p in b), Counter(pair for b in baskets for pair in combinations(sorted(b), 2))
+    expected = {pair: (n, alone[pair[0]], alone[pair[1]], round(n * len(baskets) / alone[pair[0]] / alone[pair[1]], 9)) for pair, n in pairs.items() if n >= minimum}
+    assert {(r[0], r[1]): (*r[2:5], round(r[5], 9)) for r in found} == expected

@@ -84,3 +84,28 @@ def test_null_product_keys_spread_and_match_nothing(spark):
     assert keys.distinct().count() == 200
     got = {r.product_category_name_english: r.total_items for r in marts.agg_sales_by_category_from(items, products).collect()}
     assert got == {"toys": 100, "books": 100, "not_informed": 400}
+
+
+def test_reviews_of_a_hot_order_are_split_over_tasks(spark):
+    # made-up reviews: one order has half of them
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        order = "IF(id % 2 = 0, 'hot', CAST(id AS STRING)) AS order_id"
+        reviews = spark.range(60000, numPartitions=8).selectExpr("uuid() AS review_id", order, "5 AS review_score")
+        bought = "TIMESTAMP_NTZ '2017-01-05 00:00:00' AS order_purchase_timestamp"
+        orders = spark.range(60000, numPartitions=8).selectExpr(order).distinct().selectExpr("order_id", bought)
+        found = marts.satisfaction_by_month_detail(orders, reviews)
+        assert [(r.year_month, r.total_reviews) for r in found.collect()] == [("2017-01", 60000)]
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
