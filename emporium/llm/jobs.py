@@ -6,6 +6,7 @@ Every function takes (spark, folder) and reads `<folder>/<table>.parquet` whole.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data in its text replaced by surrogates."""
-    return with_surrogates(_table(spark, folder, "documents"), key="emporium")
+    """Every document with personal data in its text replaced by surrogates.
+
+    The session's setting `emporium.surrogate.key` is the secret key; runs with the same key
+    choose the same surrogates. Without it a run makes a key of its own and forgets it.
+    """
+    key = spark.conf.get("emporium.surrogate.key", None) or secrets.token_hex(32)
+    return with_surrogates(_table(spark, folder, "documents"), key)
 
 
 def _id_hash(parts: int) -> Column:

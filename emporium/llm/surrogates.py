@@ -4,7 +4,9 @@ Each detected value gets a surrogate that a secret key determines: an email for
 as many digits in the same layout for a number, a name of the same gender and script for a
 name. The same person keeps the same surrogate in all documents, however the value is
 written, and two different values never share one: surrogates are checked against each
-other and against the real values of the corpus, and drawn again on a clash.
+other and against the real values of the corpus, and drawn again on a clash. People of one
+name but different stated gender are two. Where a text repeats a name without its title,
+that is replaced too.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.stored import stored
@@ -78,10 +80,19 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     values = hits.select("_blob", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
     values = stored(values, "personal-data")
     chosen = values.join(surrogates(values.select("value").distinct(), key), "value")
-    chosen = chosen.groupBy("_blob").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_chosen"))
+    untitled = lambda column: F.regexp_replace(column, f"^(?:{TITLE})+", "")
+    is_name = F.col("value").rlike(f"^{TITLE}")
+    # Longer names first, as they may hold shorter ones.
+    pattern = F.concat(F.lit(r"(?U)(?<!\w)"), untitled("value"), F.lit(r"(?!\w)"))
+    name = F.struct((-F.length(untitled("value"))).alias("order"), pattern.alias("pattern"), untitled("surrogate").alias("new"))
+    chosen = chosen.groupBy("_blob").agg(
+        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_chosen"),
+        F.array_sort(F.collect_set(F.when(is_name, name))).alias("_names"),
+    )
     joined = texts.join(stored(chosen, "replacements"), "_blob")
+    renamed = lambda before: F.aggregate("_names", before, lambda text, name: F.regexp_replace(text, name["pattern"], name["new"]))
     pieces = F.zip_with(
-        F.split("text", ANY), "_chosen", lambda before, new: F.concat(before, F.coalesce(new["surrogate"], F.lit("")))
+        F.split("text", ANY), "_chosen", lambda before, new: F.concat(renamed(before), F.coalesce(new["surrogate"], F.lit("")))
     )
     replaced = [F.array_join(pieces, "").alias(c) if c == "text" else F.col(c) for c in columns]
     return rest.union(joined.select(*replaced, F.size("_chosen").alias("n_replaced")))
@@ -98,29 +109,34 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     )
     people = values.select("value", kind.alias("kind"), title.alias("title"), plain.alias("plain"))
     people = people.withColumn("person", same)
+    titled = lambda sex: F.col("title").rlike(r"(?:^|\x20)(?:" + "|".join(TITLES[sex]) + r")\.?\x20")
+    sex = F.when(F.col("kind") == "name", F.when(titled("f"), "f").when(titled("m"), "m"))
+    # Who is only named without a gender is the person whose gender other places state.
+    stated_elsewhere = F.min("sex").over(Window.partitionBy("kind", "person"))
+    people = people.withColumn("sex", sex).withColumn("sex", F.coalesce("sex", stated_elsewhere, F.lit("")))
     # A title that states the gender tells more than one that doesn't.
     stated = F.when(F.col("title").rlike("^(?:" + "|".join(TITLES["m"] + TITLES["f"]) + r")\.?\x20"), F.col("value"))
-    open_ones = people.groupBy("kind", "person").agg(F.coalesce(F.min(stated), F.min("value")).alias("example"))
+    open_ones = people.groupBy("kind", "person", "sex").agg(F.coalesce(F.min(stated), F.min("value")).alias("example"))
     real = stored(open_ones, "people")
     open_ones, settled, turn = real, None, 0
     while True:
         drawn = stored(open_ones.withColumn("core", _core(_random(key, turn), turn)), "drawn")
         taken = real.select("kind", F.col("person").alias("core"))
         taken = taken if settled is None else taken.union(settled.select("kind", "core"))
-        first = drawn.groupBy("kind", "core").agg(F.min("person").alias("person"))
+        first = drawn.groupBy("kind", "core").agg(F.min(F.struct("person", "sex")).alias("first")).select("kind", "core", "first.*")
         good = first.join(taken, ["kind", "core"], "left_anti")
         good = stored(good, "surrogates")
         settled = good if settled is None else settled.union(good)
-        open_ones = drawn.drop("core").join(good, ["kind", "person"], "left_anti")
+        open_ones = drawn.drop("core").join(good, ["kind", "person", "sex"], "left_anti")
         turn += 1
         if open_ones.isEmpty():
             break
-    return people.join(settled, ["kind", "person"]).select("value", _written("plain", "core").alias("surrogate"))
+    return people.join(settled, ["kind", "person", "sex"]).select("value", _written("plain", "core").alias("surrogate"))
 
 
 def _random(key: str, turn: int) -> Column:
     """64 hex digits that the key, the person and the number of the draw determine."""
-    return F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(turn)), "kind", "person"), 256)
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(turn)), "kind", "person", "sex"), 256)
 
 
 def _core(random: Column, turn: int) -> Column:
@@ -132,7 +148,7 @@ def _core(random: Column, turn: int) -> Column:
     part = lambda start, n: F.conv(F.substring(random, start, n), 16, 10).cast("long")
     digits = F.concat(*(F.lpad((part(k, 12) % 10**7).cast("string"), 7, "0") for k in (1, 14, 27)))
     address = F.concat_ws(".", *((part(k, 6) % 254 + 1).cast("string") for k in (1, 8, 15, 22)))
-    female = F.col("example").rlike("^(?:" + "|".join(TITLES["f"]) + r")\.?\x20")
+    female = F.col("sex") == "f"
     cyrillic = F.col("example").rlike(r"\p{IsCyrillic}")
     pick = lambda options, start: F.get(F.array(*map(F.lit, options)), (part(start, 6) % len(options)).cast("int"))
     word = lambda first, last, at: F.concat(pick(first, at), pick(last, at + 7), pick([x.lower() for x in first], at + 14), pick(last, at + 21))

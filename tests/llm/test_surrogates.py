@@ -22,3 +22,16 @@ def test_national_numbers_titles_and_other_digits(spark):
     assert [t for i, t in enumerate(private) if found[i].n_replaced != 1 or t in found[i].text or "Quist" in found[i].text] == []
     assert [t for i, t in enumerate(public, len(private)) if found[i].n_replaced or t not in found[i].text] == []
     assert found[10].text.startswith("so: Herr Prof. Dr. ")
+
+
+def test_gender_tells_people_apart_and_repeated_names_are_replaced(spark):
+    rows = [
+        (1, "Mr Quist and Mrs Quist met. Later Quist left, not Quister."), (2, "Dr Berg saw Mr Berg. Berg's dog."),
+        (3, "Mr John Quist came. John Quist and Quist left; Mr Quist stayed."), (4, "Quist alone"),
+    ]
+    found = {r.doc_id: r.text for r in with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    words = found[1].split()
+    assert words[1] != words[4] and words[7] in (words[1], words[4]) and found[1].endswith("not Quister.")
+    first, second = found[2].split(". ")
+    assert first.split()[1] == first.split()[4] == second.split("'")[0]
+    assert "Quist" not in found[3] and found[3].count(found[3][3:].split(" came")[0]) == 2 and found[4] == "Quist alone"
