@@ -1,10 +1,12 @@
 """Document fingerprints by winnowing.
 
-Each run of GRAM words is hashed, and of every WINDOW consecutive hashes the smallest is
-kept, the rightmost if several are equal. Two texts that share a run of at least
-GRAM + WINDOW - 1 words therefore share a kept hash, wherever the run stands. Characters of
-scripts that put no space between words count as words. Texts of few words are also
-compared by their runs of CHARACTERS characters, as one edit may touch all runs of words.
+A text is cut into pieces: words, long ones after every PIECE characters, and single
+characters of scripts that put no space between words. Each run of GRAM pieces is hashed,
+and of every WINDOW consecutive hashes the smallest is kept, the rightmost if several are
+equal. Two texts that share a run of at least GRAM + WINDOW - 1 pieces therefore share a
+kept hash, wherever the run stands. The first runs and windows hold only what the text has
+by then, so that the same rule serves texts of every length, and texts that begin alike
+share their first hash.
 """
 
 from __future__ import annotations
@@ -13,61 +15,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from emporium.llm.native_words import alphanumeric_words
-
 GRAM = 4
 WINDOW = 4
-#: Texts of fewer words also keep hashes of runs of CHARACTERS characters.
-FEW_WORDS = 20
-CHARACTERS = 4
+PIECE = 6
 #: Thai, Lao, Burmese, Khmer, Chinese characters and Japanese syllables.
-UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{312F}\x{31A0}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{312F}\x{31A0}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+#: Letters, digits and non-ASCII characters.
+PIECES = rf"[a-z0-9\x{{80}}-\x{{10FFFF}}&&[^{UNSPACED}]]{{1,{PIECE}}}|[{UNSPACED}]"
 #: Low bits that hold a hash's position while the smallest of a window is chosen.
 POSITION_BITS = 28
-#: Documents that are ordered together when looking for a document's successor.
-ROWS_TOGETHER = 1000
+#: Ids that are sampled to cut the documents into ranges, and how many of them make a range.
+SAMPLED_IDS = 200_000
+SAMPLED_PER_RANGE = 20
 
 
 def fingerprint(text: Column) -> Column:
-    """array<struct<hash, position>> of the kept hashes in text order; positions count words from 0.
+    """array<struct<hash, position>> of the kept hashes in text order.
 
-    Case doesn't matter. A text of few words has the hashes of its character runs behind
-    those of its word runs, if it has any; their positions count characters of the words with
-    single spaces between them. A text without words, or null, has an empty fingerprint.
+    A position is that of the run's last piece, counted from 0. Case doesn't matter. A text
+    without words, or null, has an empty fingerprint.
     """
     mask = (1 << POSITION_BITS) - 1
-    gram = lambda words, i: F.xxhash64(*(F.get(words, i + k) for k in range(GRAM)))
-    upto = lambda values, width: F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(values) - width))
-    ranked = lambda grams: F.transform(
-        grams, lambda value, i: value.bitwiseAND(F.lit(~mask)).bitwiseOR(F.lit(mask) - i)
-    )
-    least = lambda values: F.array_distinct(
-        F.transform(upto(values, WINDOW), lambda i: F.least(*(F.get(values, i + k) for k in range(WINDOW))))
+    # Places before the start are null, which a hash or a least value passes over.
+    upto = lambda values, i, width: [F.get(values, i - k) for k in range(width - 1, -1, -1)]
+    grams = lambda hashes: F.transform(hashes, lambda _, i: F.xxhash64(*upto(hashes, i, GRAM)))
+    ranked = lambda values: F.transform(
+        values, lambda value, i: value.bitwiseAND(F.lit(~mask)).bitwiseOR(F.lit(mask) - i)
     )
+    least = lambda values: F.array_distinct(F.transform(values, lambda _, i: F.least(*upto(values, i, WINDOW))))
     position = lambda value: (F.lit(mask) - value.bitwiseAND(F.lit(mask))).cast("int")
-    kept = lambda grams: F.transform(
-        _let(ranked(grams), least),
-        lambda value: F.struct(F.get(grams, position(value)).alias("hash"), position(value).alias("position")),
-    )
-    none = F.array().cast("array<struct<hash:bigint,position:int>>")
-    word_grams = lambda words: _let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: F.transform(upto(hashes, GRAM), lambda i: gram(hashes, i)),
+    kept = lambda values: F.transform(
+        _let(ranked(values), least),
+        lambda value: F.struct(F.get(values, position(value)).alias("hash"), position(value).alias("position")),
     )
-    starts = lambda line: F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(line) - (CHARACTERS - 1)))
-    character_grams = lambda words: _let(
-        F.array_join(words, " "),
-        lambda line: F.transform(starts(line), lambda i: F.xxhash64(F.substring(line, i, F.lit(CHARACTERS)))),
-    )
-    both = lambda words: (
-        F.when(F.size(words) >= FEW_WORDS, _let(word_grams(words), kept))
-        .when(F.size(words) >= GRAM, F.concat(_let(word_grams(words), kept), _let(character_grams(words), kept)))
-        .when(F.size(words) > 0, _let(character_grams(words), kept))
-        .otherwise(none)
-    )
-    lower = F.lower(text)
-    spaced = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $0 ")).otherwise(lower)
-    return _let(alphanumeric_words(spaced), both)
+    pieces = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PIECES), F.lit(0))
+    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
+    return _let(hashes, lambda values: _let(grams(values), kept))
 
 
 def _let(value: Column, use) -> Column:
@@ -77,49 +60,47 @@ def _let(value: Column, use) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of common hashes among all of two fingerprints; 1 if both are empty."""
-    return hash_likeness(a["hash"], b["hash"])
-
+    union = F.size(F.array_union(a["hash"], b["hash"]))
+    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a["hash"], b["hash"])) / union)
 
-def hash_likeness(a: Column, b: Column) -> Column:
-    """The same for arrays of only the hashes."""
-    union = F.size(F.array_union(a, b))
-    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
-
-def with_next(documents: DataFrame, *columns: str) -> DataFrame:
+def with_next(documents: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """Adds next_<column> of the document with the next smaller doc_id; the last takes the first's.
 
-    Documents are ordered within ranges of about ROWS_TOGETHER ids, and each range hands
-    its first row to the range before it, so no task orders the whole table. The columns
-    must not be null, and doc_id must be a whole number; rows without one are left out.
-    """
-    ids = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    if not ids[2]:
-        return documents.select("*", *(F.col(c).alias(f"next_{c}") for c in columns)).limit(0)
-    width = -(-(ids[1] - ids[0] + 1) * ROWS_TOGETHER // ids[2])
-    ranged = documents.where("doc_id IS NOT NULL").withColumn(
-        "range", F.expr(f"(CAST(doc_id AS DECIMAL(20, 0)) - {ids[0]}) DIV {width}")
-    )
-    down = W.partitionBy("range").orderBy(F.desc("doc_id"))
-    following = [F.lead(c).over(down).alias(f"next_{c}") for c in columns]
-    ordered = ranged.select("*", *following)
-    first = ranged.groupBy("range").agg(F.max_by(F.struct(*columns), "doc_id").alias("first"))
-    after = _next_range(ranged.select("range").distinct()).join(first.withColumnRenamed("range", "after"), "after")
-    joined = ordered.join(after.drop("after"), "range", "left")
-    return joined.select(
-        *documents.columns, *(F.coalesce(f"next_{c}", f"first.{c}").alias(f"next_{c}") for c in columns)
-    )
-
-
-def _next_range(ranges: DataFrame) -> DataFrame:
-    """(range, after): the next smaller range that has documents; the smallest gets the largest.
+    Derived columns are computed from the others once the rows have been brought together,
+    and added with their next_<column> too.
 
-    Ordered in two steps, so that one task sees one range in ROWS_TOGETHER.
+    Documents are ordered within ranges of ids, which end at ids sampled from the table, so
+    ranges hold alike many documents however the ids are spread. The document at a range's
+    end is also given to the range above, as its last one, so no range waits for another.
+    doc_id must be a whole number; rows without one are left out.
     """
-    far = ranges.withColumn("far", F.expr(f"range DIV {ROWS_TOGETHER}"))
-    near = far.select("*", F.lead("range").over(W.partitionBy("far").orderBy(F.desc("range"))).alias("after"))
-    ends = far.groupBy("far").agg(F.max("range").alias("top"))
-    order = W.orderBy(F.desc("far"))
-    whole = order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
-    ends = ends.select("far", F.coalesce(F.lead("top").over(order), F.max("top").over(whole)).alias("next_top"))
-    return near.join(ends, "far").select("range", F.coalesce("after", "next_top").alias("after"))
+    present = documents.where("doc_id IS NOT NULL")
+    count, last = present.agg(F.count("doc_id"), F.max("doc_id")).first()
+    sampled = present.where(F.expr(f"pmod(xxhash64(doc_id), {max(count, 1)}) < {SAMPLED_IDS}")).select("doc_id").distinct()
+    ends = sorted(r.doc_id for r in sampled.collect())[::SAMPLED_PER_RANGE]
+    ends = sorted({*ends, last}) if count else [0]
+    placed = present.withColumn("_range", _ends_below(F.col("doc_id").cast("long"), ends))
+    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("lent"))
+    above = F.struct(((F.col("_range") + 1) % len(ends)).alias("range"), F.lit(True).alias("lent"))
+    is_end = _ends_below(F.col("doc_id").cast("long"), ends, or_equal=True) > F.col("_range")
+    placed = placed.withColumn("_place", F.explode(F.when(is_end, F.array(own, above)).otherwise(F.array(own))))
+    placed = placed.select(*documents.columns, "_place.range", "_place.lent")
+    down = W.partitionBy("range").orderBy("lent", F.desc("doc_id"))
+    following = lambda names: [F.lead(c).over(down).alias(f"next_{c}") for c in names]
+    found = placed.select("*", *following(columns))
+    if derived:
+        found = found.withColumns(derived).select("*", *following(derived))
+    return found.where("NOT lent").drop("range", "lent")
+
+
+def _ends_below(value: Column, ends: list[int], or_equal: bool = False) -> Column:
+    """How many of the sorted ends are smaller than the value (or equal), looked up in two steps."""
+    width = max(1, round(len(ends) ** 0.5))
+    groups = [ends[i : i + width] for i in range(0, len(ends), width)]
+    listed = lambda numbers: f"array({','.join(f'{n}L' for n in numbers)})"
+    tops = F.expr(listed(g[-1] for g in groups))
+    members = F.expr(f"array({','.join(map(listed, groups))})")
+    below = lambda numbers: F.size(F.filter(numbers, lambda end: end <= value if or_equal else end < value))
+    within = lambda group: F.when(group < len(groups), below(F.get(members, group))).otherwise(0)
+    return _let(below(tops), lambda group: F.least(group * width, F.lit(len(ends))) + within(group))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.collocations import collocations
 from emporium.llm.decontamination import benchmark_quotes
-from emporium.llm.fingerprints import fingerprint, hash_likeness, with_next
+from emporium.llm.fingerprints import fingerprint, likeness, with_next
 from emporium.llm.html_text import with_main_text
 from emporium.llm.language import predict_languages
 from emporium.llm.licenses import with_licenses
@@ -74,20 +74,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited copy has the last third of the text replaced by the start of the next one's.
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(documents.withColumn("kept", fingerprint(F.col("text"))["hash"]), "text", "kept")
+    pairs = with_next(documents, "text", kept=fingerprint(F.col("text")))
     size, cut = F.length("text"), F.expr("length(text) DIV 3")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
     pairs = pairs.select("doc_id", "kept", "next_kept", size.cast("long").alias("n_chars"), edited.alias("edited"))
-    pairs = pairs.withColumn("edited_kept", fingerprint(F.col("edited"))["hash"])
-    written = lambda kept: F.array_join(F.transform(kept, lambda k: F.right(F.lpad(F.hex(k), 16, "0"), F.lit(8))), "")
+    pairs = pairs.withColumn("edited_kept", fingerprint(F.col("edited")))
+    written = lambda kept: F.array_join(F.transform(kept, lambda k: F.concat_ws(":", F.hex(k["hash"]), k["position"])), ",")
     return pairs.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        written("kept").alias("fingerprint"),
-        written("edited_kept").alias("edited_fingerprint"),
-        hash_likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"),
-        hash_likeness(F.col("kept"), F.col("next_kept")).alias("near_next"),
+        written(F.col("kept")).alias("fingerprint"),
+        written(F.col("edited_kept")).alias("edited_fingerprint"),
+        likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"),
+        likeness(F.col("kept"), F.col("next_kept")).alias("near_next"),
     )
 
 
