@@ -1,17 +1,19 @@
 """Find which licences a text says it is under.
 
 Ordered signature rules: each is a regular expression over the text's words, tried only
-where its keyword occurs. Where detections overlap, the one of a rule with higher priority
-stays and those inside its interval go, so "licensed under the GNU Lesser General Public
-License" is not also a General Public License.
+where its keyword occurs. A detection inside the interval of another one goes, and of those
+with the same interval the one of the rule with the highest priority stays, so "licensed
+under the MIT No Attribution license" is not also under the MIT license.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -133,12 +135,31 @@ PASSAGES = (
     ("lgpl-3", "lesser", r"gnu lesser general public license version 3 29 june 2007"),
     ("lgpl-2.1", "lesser", r"gnu lesser general public license version 2 1 february 1999"),
     ("agpl-3", "affero", r"gnu affero general public license version 3 19 november 2007"),
+    ("apache-2", "apache", r"you may not use this file except in compliance with the license you may obtain a copy of the license at http(?:s)? www apache org licenses license 2 0"),
+    ("gpl", "gnu", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("mpl-2", "mozilla", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2", "eclipse", r"this program and the accompanying materials are made available under the terms of the eclipse public license(?: v| version)? 2 0"),
+    ("epl-1", "eclipse", r"this program and the accompanying materials are made available under the terms of the eclipse public license(?: v| version)? 1 0"),
+    ("wtfpl", "fuck", r"you just do what the fuck you want to"),
+    ("beerware", "beer", r"if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+    ("json", "evil", r"the software shall be used for good not evil"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("php", "php", r"this product includes php software freely available from"),
+    ("postgresql", "fee", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", "fee", r"permission to use copy modify and distribute this software and its documentation for any purpose (?:and )?without fee is hereby granted"),
+    ("ncsa", "hereby", rf"{GRANTED} to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("curl", "fee", r"permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies the software"),
+    ("unicode", "unicode", rf"{GRANTED} to any person obtaining a copy of the unicode data files"),
+    ("cc0", "waive", r"to the extent possible under law(?: [^ ]+){1,30}? waived all copyright and related or neighboring rights"),
+    ("cc-by-sa", "sharealike", r"this work is licensed under(?: a| the)? creative commons attribution share ?alike"),
+    ("cc-by", "creative", r"this work is licensed under(?: a| the)? creative commons attribution"),
+    ("gfdl", "documentation", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
 )
 #: Phrases that always name a licence, wherever they stand.
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_STATES = re.compile(rb" licen[cs]| under | spdx | subject to | governed by | covered by | hereby granted | redistribution and use | free and unencumbered | held liable ")
+_STATES = re.compile(rb" licen[cs]| under | spdx | subject to | governed by | covered by | hereby granted | redistribution and use | free and unencumbered | held liable | is granted | what the fuck | me a beer | good not evil | this product includes | waived all ")
 
 
 @dataclass(frozen=True)
@@ -167,16 +188,17 @@ def detect(words: bytes) -> list[tuple[int, int, str, float]]:
     if not _STATES.search(words):
         return []
     found = [
-        (m.start(), m.end(), priority, rule)
+        (m.start(), -m.end(), -rule.certainty, priority, rule.label)
         for priority, rule in enumerate(rules())
         if rule.keyword in words
         for m in rule.pattern.finditer(words)
     ]
-    kept: list[tuple[int, int, int, Rule]] = []
-    for start, end, priority, rule in sorted(found, key=lambda f: (-f[3].certainty, f[0] - f[1], f[2])):
-        if not any(start < b and a < end for a, b, _, _ in kept):
-            kept.append((start, end, priority, rule))
-    return sorted((start, end, rule.label, rule.certainty) for start, end, _, rule in kept)
+    kept: list[tuple[int, int, str, float]] = []
+    for start, end, certainty, _, label in sorted(found):
+        # Earlier ones start no later, and the last one kept reaches furthest.
+        if not kept or -end > kept[-1][1]:
+            kept.append((start, -end, label, -certainty))
+    return kept
 
 
 def with_licenses(documents: DataFrame) -> DataFrame:
@@ -213,13 +235,14 @@ _TYPES = (
 def _scan(text: bytes | None) -> tuple[int, list[dict], list[dict]]:
     words = _WORDS.findall((text or b"").lower())
     line = b" " + b" ".join(words) + b" "
+    starts = list(accumulate((len(word) + 1 for word in words), initial=1))
     places = []
     for label, phrase in PHRASES:
         sought, at = f" {phrase} ".encode(), -1
         while (at := line.find(sought, at + 1)) >= 0:
-            places.append({"start": line.count(b" ", 0, at), "label": label})
+            places.append({"start": bisect_left(starts, at + 1), "label": label})
     found = [
-        {"start": line.count(b" ", 0, a) - 1, "end": line.count(b" ", 0, b), "label": label, "certainty": sure}
+        {"start": bisect_left(starts, a), "end": bisect_left(starts, b), "label": label, "certainty": sure}
         for a, b, label, sure in detect(line)
     ]
     return len(words), sorted(places, key=lambda p: p["start"]), found
