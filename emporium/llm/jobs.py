@@ -21,10 +21,11 @@ from emporium.llm.manifest import digest_of, recomputed_root, with_witnesses
 from emporium.llm.native_words import ascii_lower
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.quality import quality_scores
-from emporium.llm.secret_scan import scan_new_texts, with_findings
+from emporium.llm.secret_scan import extend_ledger, with_findings
 from emporium.llm.surrogates import with_surrogates
 from emporium.llm.tokens import decode, encode
 from emporium.llm.url_filter import ALLOW, BLOCK, with_verdicts
+from emporium.session import new_run_folder
 
 #: Sites and parts of sites that are crawled or left out.
 LISTED_SITES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
@@ -56,9 +57,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many secrets of the basic kinds, a digest of their places, and all places."""
+    """Per document: how many secrets of the basic kinds, a digest of their places, and all places.
+
+    The session's setting `emporium.secrets.ledger` names the folder of a ledger that later
+    runs share, so that they scan only texts that are new. Without it a run scans all texts.
+    """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    found = with_findings(documents, scan_new_texts(documents)).select("doc_id", "findings")
+    ledger = spark.conf.get("emporium.secrets.ledger", None) or new_run_folder(spark, "secret-ledger")
+    found = with_findings(documents, extend_ledger(documents, ledger)).select("doc_id", "findings")
     basic = ("assign", "access", "hex")
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda findings: F.array_join(
