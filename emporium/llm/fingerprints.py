@@ -97,10 +97,8 @@ def with_next(documents: DataFrame, *columns: str, **derived: Column) -> DataFra
 def _ends_below(value: Column, ends: list[int], or_equal: bool = False) -> Column:
     """How many of the sorted ends are smaller than the value (or equal), looked up in two steps."""
     width = max(1, round(len(ends) ** 0.5))
-    groups = [ends[i : i + width] for i in range(0, len(ends), width)]
-    listed = lambda numbers: f"array({','.join(f'{n}L' for n in numbers)})"
-    tops = F.expr(listed(g[-1] for g in groups))
-    members = F.expr(f"array({','.join(map(listed, groups))})")
+    # As text, the numbers are one literal, which Spark plans much faster than one literal each.
+    listed = lambda numbers: F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
     below = lambda numbers: F.size(F.filter(numbers, lambda end: end <= value if or_equal else end < value))
-    within = lambda group: F.when(group < len(groups), below(F.get(members, group))).otherwise(0)
-    return _let(below(tops), lambda group: F.least(group * width, F.lit(len(ends))) + within(group))
+    wholly = below(listed(ends[width - 1 :: width])) * width
+    return _let(wholly, lambda group: group + below(F.slice(listed(ends), group + 1, F.lit(width))))
