@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 GRAM = 4
 WINDOW = 4
 PIECE = 6
-#: Thai, Lao, Burmese, Khmer, Chinese characters and Japanese syllables.
+#: Thai, Lao, Burmese, Khmer, Chinese characters and Japanese syllables; and all other non-ASCII characters.
 UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{312F}\x{31A0}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+SPACED = r"\x{80}-\x{DFF}\x{F00}-\x{FFF}\x{10A0}-\x{177F}\x{1800}-\x{2E7F}\x{3130}-\x{319F}\x{A000}-\x{F8FF}\x{FB00}-\x{1FFFF}\x{40000}-\x{10FFFF}"
 #: Letters, digits and non-ASCII characters.
-PIECES = rf"[a-z0-9\x{{80}}-\x{{10FFFF}}&&[^{UNSPACED}]]{{1,{PIECE}}}|[{UNSPACED}]"
+PIECES = rf"[a-z0-9{SPACED}]{{1,{PIECE}}}+|[{UNSPACED}]"
 #: Low bits that hold a hash's position while the smallest of a window is chosen.
 POSITION_BITS = 28
 #: Ids that are sampled to cut the documents into ranges, and how many of them make a range.

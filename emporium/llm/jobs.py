@@ -85,7 +85,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
     pairs = pairs.select("doc_id", "kept", "next_kept", size.cast("long").alias("n_chars"), edited.alias("edited"))
     pairs = pairs.withColumn("edited_kept", fingerprint(F.col("edited")))
-    written = lambda kept: F.array_join(F.transform(kept, lambda k: F.concat_ws(":", F.hex(k["hash"]), k["position"])), ",")
+    written = lambda kept: F.array_join(F.transform(kept, lambda k: F.concat(F.hex(k["hash"]), F.lit(":"), k["position"].cast("string"))), ",")
     return pairs.select(
         "doc_id",
         "n_chars",
