@@ -7,11 +7,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.session import new_run_folder
+
 
 class MissingLayerTableError(FileNotFoundError):
     """A layer table that a step needs has not been written."""
@@ -58,3 +62,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text, "utf-8"))
     finally:
         out.close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for the tables of one step; it is removed when the step succeeds, and left when it fails."""
+    folder = new_run_folder(spark, label)
+    yield folder
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
