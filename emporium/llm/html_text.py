@@ -192,11 +192,14 @@ def content_labels(blocks: list[Block]) -> list[bool]:
         if block.parent in last_under:
             join(last_under[block.parent], i, SAME_PARENT_COST)
         last_under[block.parent] = i
-    # The source feeds blocks with an excess, the sink drains those with a deficit.
+    # The source feeds blocks with an excess, the sink drains those with a deficit. From a closed
+    # block no deficit can be reached any more, so no later flow passes it.
+    closed: set[int] = set()
     for start in range(len(blocks)):
-        while excess[start] > 1e-9:
-            before, end = _path(start, edges, excess)
+        while excess[start] > 1e-9 and start not in closed:
+            before, end = _path(start, edges, excess, closed)
             if end is None:
+                closed.update(before)
                 break
             path = [end]
             while path[-1] != start:
@@ -218,13 +221,15 @@ def content_labels(blocks: list[Block]) -> list[bool]:
     return [i in reached for i in range(len(blocks))]
 
 
-def _path(start: int, edges: list[dict[int, float]], excess: list[float]) -> tuple[dict[int, int], int | None]:
-    """A shortest way with room for more flow to a block with a deficit."""
+def _path(
+    start: int, edges: list[dict[int, float]], excess: list[float], closed: set[int]
+) -> tuple[dict[int, int], int | None]:
+    """A shortest way with room for more flow to a block with a deficit, else all blocks that can be reached."""
     before, queue = {start: start}, deque([start])
     while queue:
         i = queue.popleft()
         for j, room in edges[i].items():
-            if room > 1e-9 and j not in before:
+            if room > 1e-9 and j not in before and j not in closed:
                 before[j] = i
                 if excess[j] < -1e-9:
                     return before, j
