@@ -13,6 +13,12 @@ from emporium.plans import star
 DAYS_BEFORE = 28
 
 
+def every_day(days: DataFrame) -> DataFrame:
+    """(date) of each calendar day from the first to the last `date` of a table."""
+    ends = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first IS NOT NULL")
+    return ends.select(F.explode(F.sequence("first", "last")).alias("date"))
+
+
 def order_volume_alerts_from(orders: DataFrame, low: str = "0.5", high: str = "2") -> DataFrame:
     """Per calendar day: its orders, their mean over the four weeks before, and whether it is far off.
 
@@ -21,9 +27,7 @@ def order_volume_alerts_from(orders: DataFrame, low: str = "0.5", high: str = "2
     """
     counted = orders.where("order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL")
     days = counted.groupBy(F.to_date("order_purchase_timestamp").alias("date")).agg(F.count("*").alias("orders"))
-    ends = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first IS NOT NULL")
-    calendar = ends.select(F.explode(F.sequence("first", "last")).alias("date"))
-    calendar = calendar.join(days, "date", "left").select("date", F.coalesce("orders", F.lit(0)).alias("total_orders"))
+    calendar = every_day(days).join(days, "date", "left").select("date", F.coalesce("orders", F.lit(0)).alias("total_orders"))
     before = Window.orderBy("date").rowsBetween(-DAYS_BEFORE, -1)
     calendar = calendar.withColumns({"days": F.count("*").over(before), "sum": F.sum("total_orders").over(before)})
     # Multiplied instead of divided, the comparison is exact.

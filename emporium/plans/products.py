@@ -1,17 +1,19 @@
-"""Which products bring in the revenue, and which are bought together."""
+"""Which products bring in the revenue, which are bought together, and how each one changed."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporium.operators.coerce import coerce_numbers, normalize_lower
 from emporium.operators.running import with_total_so_far
-from emporium.plans import measures, star
+from emporium.plans import measures, silver, star
 from emporium.plans.marts import join_key
 from emporium.session import new_run_folder
 from emporium.sources.storage import read_table, write_table
+from emporium.sources.tables import SOURCE_FILE, SOURCE_OFFSET, SOURCE_ROW, data_columns, read_raw, table_order
 
 #: Baskets with more products than this don't form all their pairs.
 LARGE_BASKET = 100
@@ -96,6 +98,33 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return bought_together_from(star.gold_order_items(spark, folder))
 
 
+#: Rows of a file within which a product's repeated rows are compared in one task.
+ROWS_TOGETHER = 1_000_000
+
+
+def product_versions_from(products: DataFrame, rows_together: int = ROWS_TOGETHER) -> DataFrame:
+    """The cleaned product columns with `version` and `is_latest`: each state a product had, in table order.
+
+    A row like the product's row before it is no new version, but a return to an earlier state is.
+    Rows without an id count as one product. Stretches of a file are reduced to their changes
+    first, so a product that is repeated very often doesn't meet in one task with all its rows.
+    """
+    found = coerce_numbers(normalize_lower(products, ["product_category_name"]), silver.PRODUCT_NUMBERS)
+    columns = data_columns(found)
+    state = F.struct(*columns)
+    stretch = (SOURCE_FILE, SOURCE_OFFSET, F.floor(F.col(SOURCE_ROW) / rows_together))
+    for within in (stretch, ()):
+        so_far = Window.partitionBy("product_id", *within).orderBy(*table_order())
+        found = found.withColumn("_same", F.lag(state).over(so_far).eqNullSafe(state)).where("NOT _same").drop("_same")
+    version, later = F.row_number().over(so_far), F.lead(F.lit(True)).over(so_far)
+    return found.select(*columns, version.alias("version"), later.isNull().alias("is_latest"))
+
+
+def product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state in which each product was exported, in order."""
+    return product_versions_from(read_raw(spark, folder, "products"))
+
+
 # --- cross-check SQL ------------------------------------------------------------------
 
 REVENUE_CLASSES_SQL = f"""

@@ -1,13 +1,13 @@
-"""Order lines prepared for slicing: stored by purchase month, and summed for every combination of labels."""
+"""Order lines prepared for slicing: stored by purchase month, summed for every combination of labels, and by day."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.plans import star
+from emporium.plans import alerts, marts, silver, star
 from emporium.plans.marts import MONEY, NOT_INFORMED, SALES_COLUMNS, join_key, spread_null_key
 from emporium.session import new_run_folder
 from emporium.sources.months import MONTH, replace_months, stored_months
@@ -77,6 +77,25 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def moving_sales_from(orders: DataFrame, items: DataFrame, days: int = 28) -> DataFrame:
+    """Per calendar day: its sales, and those of the `days` days that end with it.
+
+    Days without orders have sales of 0. The sum is null while fewer days are known. Sales are
+    added up by day first, so what is put in order afterwards is a calendar.
+    """
+    dated = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("date")).where("date IS NOT NULL")
+    sold = marts.order_line_totals(items).join(dated, "order_id").groupBy("date").agg(F.sum("sales").alias("total_sales"))
+    sold = alerts.every_day(sold).join(sold, "date", "left").fillna(0, ["total_sales"])
+    ending = Window.orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    whole = F.count("*").over(ending) == days
+    return sold.select("date", "total_sales", F.when(whole, F.sum("total_sales").over(ending)).alias(f"sales_{days}d"))
+
+
+def moving_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of every day and of the four weeks up to it."""
+    return moving_sales_from(star.gold_orders(spark, folder), star.gold_order_items(spark, folder))
+
+
 # --- cross-check SQL ------------------------------------------------------------------
 
 MONTHLY_PARTITIONS_SQL = f"""
@@ -97,3 +116,13 @@ SELECT year_month, customer_state, category, grouping(year_month) = 1 AS all_mon
   grouping(category) = 1 AS all_categories, count(DISTINCT order_id) AS total_orders, count(order_item_id) AS total_items,
   coalesce(sum(price), 0) AS total_revenue, coalesce(sum(freight_value), 0) AS total_freight, coalesce(sum(total_item_value), 0) AS total_sales
 FROM lines GROUP BY CUBE (year_month, customer_state, category)"""
+
+MOVING_SALES_SQL = f"""
+WITH sold AS (
+  SELECT CAST(o.order_purchase_timestamp AS DATE) AS date, {marts.SALES_TOTALS_SQL}
+  FROM ({silver.SILVER_ORDER_ITEMS_FROM}) i JOIN ({silver.SILVER_ORDERS_FROM}) o ON i.order_id = o.order_id
+  WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM sold)
+SELECT d.date, coalesce(any_value(s.total_sales) FILTER (s.date = d.date), 0) AS total_sales,
+  CASE WHEN d.date >= (SELECT min(date) FROM sold) + 27 THEN coalesce(sum(s.total_sales), 0) END AS sales_28d
+FROM days d LEFT JOIN sold s ON s.date BETWEEN d.date - 27 AND d.date GROUP BY d.date"""

@@ -13,6 +13,7 @@ from tests.helpers import assert_same, spark_rows
 CASES = [
     (sales_slices.monthly_partitions, sales_slices.MONTHLY_PARTITIONS_SQL),
     (sales_slices.sales_cube, sales_slices.SALES_CUBE_SQL),
+    (sales_slices.moving_sales, sales_slices.MOVING_SALES_SQL),
 ]
 
 
@@ -93,3 +94,16 @@ def test_an_unknown_label_is_not_a_total(spark):
     found = sales_slices.sales_cube_from(items, orders, customers, products)
     by_month = {(r.year_month, r.all_months): (r.total_orders, r.total_items, r.total_sales) for r in found.where("all_states AND all_categories").collect()}
     assert by_month == {("2017-01", False): (1, 1, Decimal(4)), (None, False): (1, 1, Decimal(5)), (None, True): (2, 2, Decimal(9))}
+
+
+def test_moving_sales_count_days_without_orders(spark):
+    orders = spark.createDataFrame(
+        [("a", "2018-01-01 23:59:59"), ("b", "2018-01-04 00:00:00"), ("undated", None)], "order_id string, bought string"
+    ).selectExpr("order_id", "CAST(bought AS TIMESTAMP_NTZ) AS order_purchase_timestamp")
+    lines = [("a", "1", "5.00"), ("a", "2", "2.00"), ("b", "1", None), ("undated", "1", "9.00"), ("lost", "1", "9.00")]
+    items = spark.createDataFrame(lines, "order_id string, order_item_id string, price string").selectExpr(
+        "order_id", "order_item_id", "CAST(price AS DECIMAL(18,2)) AS price", "CAST(1 AS DECIMAL(18,2)) AS freight_value"
+    )
+    found = sales_slices.moving_sales_from(orders, items, days=3).orderBy("date").collect()
+    assert [(r.date.day, r.total_sales, r.sales_3d) for r in found] == [(1, 9, None), (2, 0, None), (3, 0, 9), (4, 0, 0)]
+    assert sales_slices.moving_sales_from(orders.limit(0), items).collect() == []
