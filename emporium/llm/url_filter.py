@@ -19,10 +19,6 @@ from emporium.llm.stored import stored
 
 ALLOW, BLOCK = "allow", "block"
 
-#: From a labelled URL so many different words are learned at most; the number of their
-#: combinations doubles with each. Rules are matched with all words of a URL.
-LEARNED_WORDS = 12
-
 
 def with_verdicts(
     pages: DataFrame, listed: Sequence[tuple[str, str, str]], support: float = 0.002, confidence: float = 0.9
@@ -45,6 +41,7 @@ def with_verdicts(
     first = lambda value: F.coalesce(*[F.when(fits(name, start), F.lit(value(name, start, said))) for name, start, said in longest_first], F.lit(None).cast("string"))
     pages = pages.withColumns({"rule": first(lambda name, start, _: name + start), "verdict": first(lambda *entry: entry[2])})
     words = stored(pages.select("url", "verdict", _words().alias("words")).distinct(), "url-words")
+    words = _with_joint_words_named(words, support)
     rules = mined_rules(words.where("verdict IS NOT NULL"), support, confidence)
     # A computed key lets Spark split a URL that very many rows have.
     key = F.concat(F.lit("="), "url").alias("_url")
@@ -70,13 +67,30 @@ def _words() -> Column:
     return F.array_distinct(F.concat(split(F.col("host"), "host:"), split(F.col("path"), "path:")))
 
 
+def _with_joint_words_named(urls: DataFrame, support: float) -> DataFrame:
+    """The URLs (url, verdict, words) with one name for frequent words that share all their examples.
+
+    Such words, as in the fixed part of long paths, say the same about a verdict, alone or
+    together. Under one name they don't double the number of combinations with each word.
+    """
+    examples = urls.where("verdict IS NOT NULL")
+    places = examples.select(F.explode("words").alias("word"), F.xxhash64("url").cast("decimal(38,0)").alias("place"))
+    frequent = places.groupBy("word").agg(F.count("*").alias("times"), F.sum("place").alias("places"))
+    frequent = frequent.where(F.col("times") >= support * examples.count())
+    joint = frequent.groupBy("times", "places").agg(F.array_sort(F.collect_list("word")).alias("words")).where("size(words) > 1")
+    named = joint.select(F.explode("words").alias("word"), F.col("words")[0].alias("name"))
+    names = named.agg(F.map_from_entries(F.collect_list(F.struct("word", "name"))).alias("names"))
+    name = lambda word: F.coalesce(F.col("names")[word], word)
+    return urls.crossJoin(F.broadcast(names)).withColumn("words", F.array_distinct(F.transform("words", name))).drop("names")
+
+
 def mined_rules(examples: DataFrame, support: float, confidence: float) -> DataFrame:
     """(words, filed_under, verdict, confidence, support) of rules mined from examples (words, verdict).
 
     `support` and `confidence` are the least shares of examples with a rule's words and
     verdict among all examples and among those with its words.
     """
-    items = F.concat(F.slice("words", 1, LEARNED_WORDS), F.array(F.concat(F.lit("verdict:"), "verdict")))
+    items = F.concat("words", F.array(F.concat(F.lit("verdict:"), "verdict")))
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(examples.select(items.alias("items")))
     found = mined.associationRules.where("consequent[0] LIKE 'verdict:%'")
     rules = found.select(

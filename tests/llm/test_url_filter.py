@@ -49,3 +49,11 @@ def test_rules_judge_sites_that_are_not_listed(spark):
     found = with_verdicts(spark.createDataFrame([(u,) for u in urls + asked], "url string"), LISTED)
     assert {r.url: r.verdict for r in found.where("rule IS NULL").collect()} == dict(zip(asked, ["block", "allow", "allow"], strict=True))
     assert with_verdicts(found.limit(0), LISTED).collect() == []
+
+
+def test_all_words_of_long_urls_are_learned(spark):
+    fixed = "/".join(f"part{i}" for i in range(40))
+    urls = [f"http://s{i}.net/{fixed}/pills/{i}" for i in range(40)] + [f"http://s{i}.org/fr/{fixed}/news/{i}" for i in range(40)]
+    asked = ["http://new.com/pills/7", "http://new.com/news/7"]
+    found = with_verdicts(spark.createDataFrame([(u,) for u in urls + asked], "url string"), LISTED)
+    assert {r.url: r.verdict for r in found.where("rule IS NULL").collect()} == dict(zip(asked, ["block", "allow"], strict=True))
