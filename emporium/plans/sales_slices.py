@@ -35,8 +35,10 @@ def refresh_months(items: DataFrame, orders: DataFrame, root: str, months: Colle
 def sales_cube_from(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by month, customer state and category, with every total over one, two or all three.
 
-    Lines are added up by order and category before they meet the order's month and state,
-    and once more for the eight kinds of totals.
+    Lines are added up by order and category before they meet the order's month and state, and
+    then by these three labels, so that the eight kinds of totals only add up a short table. An
+    order has one month and one state, so orders add up over these. Over categories they don't:
+    there an order counts where its first category is.
     """
     categories = products.select(join_key("product_id").alias("_product_key"), "product_category_name_english")
     lines = items.withColumn("_product_key", spread_null_key("product_id", items.columns)).join(categories, "_product_key", "left")
@@ -50,11 +52,19 @@ def sales_cube_from(items: DataFrame, orders: DataFrame, customers: DataFrame, p
     placed = placed.withColumn("_customer_key", spread_null_key("customer_id", ["order_id"])).join(states, "_customer_key", "left")
     placed = placed.select(join_key("order_id").alias("_order_key"), MONTH, "customer_state")
     sold = sold.withColumn("_order_key", spread_null_key("order_id", ["product_category_name_english"])).join(placed, "_order_key", "left")
-    money = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY) for c in ("price", "freight_value", "total_item_value")]
-    sums = [F.count_distinct("order_id"), F.sum("items"), *money]
+    by_category = Window.partitionBy("_order_key").orderBy("product_category_name_english")
+    sold = sold.withColumn("_first", F.row_number().over(by_category) == 1)
+    amounts = ("items", "price", "freight_value", "total_item_value")
+    sold = sold.groupBy(*LABELS).agg(
+        F.count("order_id").alias("orders"),
+        F.count(F.when(F.col("_first"), F.col("order_id"))).alias("first_orders"),
+        *[F.sum(c).alias(c) for c in amounts],
+    )
+    orders_sold = F.when(F.grouping("product_category_name_english") == 1, F.sum("first_orders")).otherwise(F.sum("orders"))
+    money = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY) for c in amounts[1:]]
     return sold.cube(*LABELS).agg(
         *[(F.grouping(label) == 1).alias(flag) for label, flag in LABELS.items()],
-        *[c.alias(name) for name, c in zip(SALES_COLUMNS, sums, strict=True)],
+        *[c.alias(name) for name, c in zip(SALES_COLUMNS, [orders_sold, F.sum("items"), *money], strict=True)],
     )
 
 

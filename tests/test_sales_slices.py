@@ -85,6 +85,12 @@ def test_cube_totals_equal_monthly_sales(spark, odd):
     assert spark_rows(cube.select("year_month", *marts.SALES_COLUMNS)) == spark_rows(marts.agg_sales_by_month(spark, odd))
 
 
+def test_cube_repeats_no_orders_for_its_totals(spark, odd):
+    plan = sales_slices.sales_cube(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated and not any("order_id" in line or "_order_key" in line for line in repeated)
+
+
 def test_an_unknown_label_is_not_a_total(spark):
     items = spark.createDataFrame([("o1", 1, "p", Decimal(3)), ("o2", None, None, None), (None, 1, "p", Decimal(4))], "order_id string, order_item_id int, product_id string, price decimal(18,2)")
     items = items.selectExpr("*", "CAST(1 AS DECIMAL(18,2)) AS freight_value", "CAST(price + 1 AS DECIMAL(18,2)) AS total_item_value")
