@@ -1,9 +1,10 @@
 """Silver: typed, cleaned and deduplicated tables.
 
-Deduplication runs first, on the raw text, then labels are normalised and
-text is parsed. Key-based deduplication keeps each key's first row in table
-order; whole-row deduplication keeps one copy of identical rows. Unlisted
-columns pass through unchanged.
+Whole-row deduplication runs first, on the raw text, and keeps one copy of
+identical rows; then labels are normalised and text is parsed. Key-based
+deduplication keeps each key's first row in table order, whatever its other
+columns hold; orders and reviews are parsed before it, since parsed times take
+less room in the shuffle. Unlisted columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -88,8 +89,8 @@ TRANSLATION_COLUMNS = ("product_category_name", "product_category_name_english")
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """One row per order_id (first in table order); status lower-case; timestamps parsed."""
-    first = keep_first_per_key(orders, ["order_id"])
-    return coerce_timestamps(normalize_lower(first, ["order_status"]), ORDER_TIMESTAMPS)
+    typed = coerce_timestamps(normalize_lower(orders, ["order_status"]), ORDER_TIMESTAMPS)
+    return keep_first_per_key(typed, ["order_id"])
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
@@ -134,9 +135,8 @@ def clean_payments(payments: DataFrame, *, distinct: bool = False) -> DataFrame:
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """One row per (review_id, order_id); score int; two timestamps; comments untouched."""
-    first = keep_first_per_key(reviews, ["review_id", "order_id"])
-    first = coerce_numbers(first, {"review_score": "int"})
-    return coerce_timestamps(first, ["review_creation_date", "review_answer_timestamp"])
+    typed = coerce_timestamps(reviews, ["review_creation_date", "review_answer_timestamp"])
+    return keep_first_per_key(coerce_numbers(typed, {"review_score": "int"}), ["review_id", "order_id"])
 
 
 def clean_reviews_distinct(reviews: DataFrame) -> DataFrame:

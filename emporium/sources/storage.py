@@ -31,12 +31,14 @@ def write_table(df: DataFrame, layer_root: str, name: str) -> int:
     The row count is observed while writing, so no second pass is needed.
     Spark's commit protocol publishes the files only when the job succeeds,
     so an interrupted write never leaves rows of two attempts mixed: the next
-    run replaces whatever is there.
+    run replaces whatever is there. Ids are random text, which Zstandard
+    halves and Spark's default compression leaves as it is.
     """
     observed = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     (
         df.observe(observed, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
+        .option("compression", "zstd")
         .parquet(table_path(layer_root, name))
     )
     return int(observed.get["rows"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.dedup import keep_first_per_key
 from emporium.sources.csv_export import read_csv_export
+from emporium.sources.storage import write_table
 from emporium.sources.tables import ORDER_COLUMNS, RAW_COLUMNS, read_raw
 from tests.helpers import spark_rows
 
@@ -48,3 +49,8 @@ def test_null_tokens_become_null(spark, tmp_path):
 def test_missing_csv_fails(spark, tmp_path):
     with pytest.raises(Exception):
         read_csv_export(spark, str(tmp_path / "absent.csv")).collect()
+
+
+def test_stored_ids_take_half_their_length(spark, tmp_path):
+    write_table(spark.range(50000).selectExpr("md5(string(id)) AS id"), str(tmp_path), "ids")
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 50000 * 20
