@@ -46,6 +46,23 @@ def test_null_tokens_become_null(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(None, "x"), (None, None), (None, " null"), (None, "nan "), (None, None)]
 
 
+def test_many_tasks_read_one_file_with_line_breaks_in_fields(spark, tmp_path):
+    # made-up comments with quotes, commas and line breaks, one of them over many splits
+    comments = ["plain", 'said ""no""', "a,b", "two\nlines", "cr\r\nlf\r\n\r\n", '""\n""', "\n" * 900, "", " x "] * 30
+    path = tmp_path / "t.csv"
+    path.write_bytes(("id,text\n" + "".join(f'{i},"{c}"\n' for i, c in enumerate(comments))).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        found = read_csv_export(spark, str(path), positions=True)
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 40
+        assert "Scan csv" not in found._jdf.queryExecution().executedPlan().toString()
+        rows = [(r.id, r.text) for r in found.orderBy(*ORDER_COLUMNS).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(str(i), c.replace('""', '"') or None) for i, c in enumerate(comments)]
+
+
 def test_missing_csv_fails(spark, tmp_path):
     with pytest.raises(Exception):
         read_csv_export(spark, str(tmp_path / "absent.csv")).collect()
