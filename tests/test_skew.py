@@ -109,3 +109,18 @@ def test_reviews_of_a_hot_order_are_split_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_packed_ids_keep_any_text(spark):
+    ids = ["0a1f" * 8, "0A1F", "abc", "", " ", "0a\n", "é", "00", "\u0000", "\u00010a", None]
+    rows = [(i, i, "t.parquet", 0, n) for n, i in enumerate(ids * 2)]
+    table = spark.createDataFrame(rows, "a_id string, b_id string, _source_file string, _source_offset bigint, _source_row bigint")
+    want = sorted(((i, i) for i in ids), key=str)
+    for found in (drop_identical_rows(table), keep_first_per_key(table, ["a_id"]), keep_first_per_key(table, ["a_id", "b_id"])):
+        assert sorted(((r.a_id, r.b_id) for r in found.collect()), key=str) == want
+
+
+def test_hexadecimal_ids_are_shuffled_as_bytes(spark):
+    table = spark.createDataFrame([("0a1f", 1), ("0a1f", 1)], "order_id string, n int").repartition(7)
+    plan = drop_identical_rows(table)._jdf.queryExecution().executedPlan().toString()
+    assert "unhex(" in plan[plan.index("Exchange hashpartitioning") :]
