@@ -21,20 +21,20 @@ from emporium.sources.tables import ORDER_COLUMNS, data_columns
 _RANK = "_first_rank"
 
 
-def _ids(df: DataFrame) -> list[str]:
+def id_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind == "string" and name.endswith("_id")]
 
 
-def _packed(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+def pack_ids(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The table with ids as bytes: hexadecimal ones take half their length in the shuffle.
 
-    The first byte tells whether the text was hexadecimal, so `_unpacked` gives back any text.
+    The first byte tells whether the text was hexadecimal, so `unpack_ids` gives back any text.
     """
     pack = "IF(coalesce(lower(hex(unhex({0}))) = {0}, false), concat(X'01', unhex({0})), concat(X'00', CAST({0} AS BINARY)))"
     return df.withColumns({c: F.expr(pack.format(f"`{c}`")) for c in ids}) if ids else df
 
 
-def _unpacked(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+def unpack_ids(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     unpack = "IF(substring({0}, 1, 1) = X'01', lower(hex(substring({0}, 2))), CAST(substring({0}, 2) AS STRING))"
     return df.withColumns({c: F.expr(unpack.format(f"`{c}`")) for c in ids}) if ids else df
 
@@ -55,7 +55,7 @@ def drop_identical_rows(df: DataFrame, columns: Sequence[str] | None = None) ->
     """
     keys = list(columns) if columns is not None else data_columns(df)
     rows = df.select(*keys)
-    return _unpacked(_packed(rows, _ids(rows)).dropDuplicates(), _ids(rows))
+    return unpack_ids(pack_ids(rows, id_columns(rows)).dropDuplicates(), id_columns(rows))
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,5 +68,5 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if missing:
         raise ValueError(f"table order columns missing: {missing}")
     # A single key stays as it is: joins on it can then use the table's partitions.
-    ids = [c for c in _ids(df) if [c] != list(keys)]
-    return _unpacked(_first_in_order(_packed(df, ids), list(keys)), ids)
+    ids = [c for c in id_columns(df) if [c] != list(keys)]
+    return unpack_ids(_first_in_order(pack_ids(df, ids), list(keys)), ids)

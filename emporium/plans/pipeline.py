@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import __version__
+from emporium.operators.dedup import id_columns, pack_ids, unpack_ids
 from emporium.plans import layers, quality, quarantine
 from emporium.session import new_run_folder, shared_root
 from emporium.sources.bronze import bronze_table, run_time_text
@@ -170,9 +171,16 @@ def _silver(spark: SparkSession, lake: Lake, names) -> dict[str, DataFrame]:
 
 
 def build_gold(spark: SparkSession, lake: Lake, on_written: TableWritten = _noop) -> dict[str, int]:
-    """Build and store the fourteen Gold tables from stored Silver."""
+    """Build and store the fourteen Gold tables from stored Silver.
+
+    The marts only count, group and join by ids, so these cross their shuffles as bytes.
+    """
     silver_tables = _silver(spark, lake, layers.SILVER_TABLES)
-    return _write_all(layers.gold_layer_plans(silver_tables), lake.gold, "gold", on_written)
+    plans = dict(layers.gold_layer_plans(silver_tables))
+    marts = layers.gold_layer_plans({n: pack_ids(t, id_columns(t)) for n, t in silver_tables.items()})
+    for name in (n for n in plans if n.startswith("agg_")):
+        plans[name] = unpack_ids(marts[name], [c for c in marts[name].columns if c.endswith("_id")])
+    return _write_all(plans, lake.gold, "gold", on_written)
 
 
 def stored_tables(spark: SparkSession, lake: Lake) -> layers.LazyTables:

@@ -66,10 +66,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def move_rows(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one stored table into another one on the same storage, without writing them again."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name[0] not in "._" and not files.rename(status.getPath(), spark._jvm.org.apache.hadoop.fs.Path(target, name)):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder for the tables of one step; it is removed when the step succeeds, and left when it fails."""
-    folder = new_run_folder(spark, label)
+def scratch_folder(spark: SparkSession, label: str, root: str | None = None) -> Iterator[str]:
+    """A new folder for the tables of one step; it is removed when the step succeeds, and left when it fails.
+
+    With `root` it lies there, hidden from reads of that folder, so that its files can be moved to tables beside it.
+    """
+    folder = os.path.join(root, f"_{label}-{uuid.uuid4().hex[:12]}") if root else new_run_folder(spark, label)
     yield folder
     target = spark._jvm.org.apache.hadoop.fs.Path(folder)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

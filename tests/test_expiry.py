@@ -150,3 +150,38 @@ def test_layers_rebuilt_from_erased_bronze_are_the_same(spark, odd, tmp_path):
     pipeline.build_gold(spark, lake)
     assert _contents(spark, lake) == erased
     assert INGESTION_TIME in _tables(spark, lake)["bronze", "customers"].columns
+
+
+def test_orders_set_aside_still_count(spark, lake, tmp_path):
+    rows = [*ROWS["purchases"], ("unknown-status", "c1", "lost", NEW, *[None] * 4)]
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS["purchases"])
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(str(tmp_path / "purchases.parquet"))
+    pipeline.ingest_bronze(spark, str(tmp_path), lake, "t")
+    pipeline.build_silver_with_quarantine(spark, lake)
+    pipeline.build_gold(spark, lake)
+    assert {erased for _, erased in _erased(expiry.erase_expired_people(spark, lake)).values()} == {0}
+
+
+def test_each_table_is_written_once(spark, lake, monkeypatch):
+    written = {}
+    write = expiry.write_table
+
+    def counted(table, root, name):
+        written[root, name] = write(table, root, name)
+        return written[root, name]
+
+    monkeypatch.setattr(expiry, "write_table", counted)
+    report = _erased(expiry.erase_expired_people(spark, lake))
+    assert {written[lake.layer(layer), name] for layer, name in report} == {0}
+    copies = {name: rows for (_, name), rows in written.items()}
+    assert all(copies[f"{layer}_{name}"] == rows for (layer, name), (rows, _) in report.items())
+
+
+def test_few_rows_that_are_not_due_are_joined(spark):
+    ids = spark.range(20_000).selectExpr("IF(id = 0, NULL, CAST(id AS STRING)) AS order_id")
+    due, bits = ids.where("CAST(order_id AS INT) <= 100"), 100 * expiry.BITS_PER_KEY
+    table = expiry.with_possible_keys(ids, "order_id", expiry.key_filter(due, "order_id", bits), bits)
+    found = {row.order_id for row in table.where(expiry.POSSIBLE).collect()}
+    assert {str(i) for i in range(1, 101)} <= found
+    assert None not in found and len(found) < 2_500
+    assert table.count() == 20_000
